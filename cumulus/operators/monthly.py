@@ -129,15 +129,16 @@ def month_arrays(
         *keys,
         F.col("_ms").alias("month_start"),
         *[
-            F.transform(
-                days,
-                lambda k, a=a: F.coalesce(F.try_element_at(f"_m_{a}", k), F.lit(fill).cast(element_type)),
-            ).alias(a)
+            F.transform(days, _slot_reader(f"_m_{a}", fill, element_type)).alias(a)
             for a in values
         ],
     )
 
 
+def _slot_reader(map_col: str, fill, element_type: str):
+    return lambda k: F.coalesce(F.try_element_at(map_col, k), F.lit(fill).cast(element_type))
+
+
 def sum_arrays_to_days(
     df: DataFrame, by: Sequence[str], array_col: str, month_col: str = "month_start"
 ) -> DataFrame:
