@@ -63,12 +63,12 @@ def _prev_day_in_month(d: _dt.date) -> _dt.date | None:
     return None if d.day == 1 else d - ONE_DAY
 
 
-def user_activity(spark: SparkSession, base: str) -> DataFrame:
+def user_activity(spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END) -> DataFrame:
     """Distinct (user_id, date) with a hit; NULL users ignored."""
-    return active_days(_events(spark, base), ["user_id"], "event_time", START, END)
+    return active_days(_events(spark, base), ["user_id"], "event_time", start, end)
 
 
-def browser_activity(spark: SparkSession, base: str) -> DataFrame:
+def browser_activity(spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END) -> DataFrame:
     """Distinct (user_id, browser_type, date): each hit takes the browser of
     every devices row with its device_id; a NULL browser is 'unknown'."""
     hits = _events(spark, base).where(F.col("user_id").isNotNull()).select("user_id", "device_id", "event_time")
@@ -76,7 +76,7 @@ def browser_activity(spark: SparkSession, base: str) -> DataFrame:
         "device_id", F.coalesce("browser_type", F.lit("unknown")).alias("browser_type")
     ).distinct()
     paired = join_dimension(hits, dev, "device_id")
-    return active_days(paired, ["user_id", "browser_type"], "event_time", START, END)
+    return active_days(paired, ["user_id", "browser_type"], "event_time", start, end)
 
 
 # ---------------------------------------------------------------- growth
@@ -94,9 +94,9 @@ GROWTH_SCHEMA = T.StructType(
 )
 
 
-def growth_snapshots(spark: SparkSession, base: str) -> DataFrame:
+def growth_snapshots(spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END) -> DataFrame:
     """All daily growth-accounting rows, lazily, in one pass."""
-    return growth_backfill(user_activity(spark, base), "user_id", END).select("user_id", *GROWTH_COLUMNS)
+    return growth_backfill(user_activity(spark, base, start, end), "user_id", end).select("user_id", *GROWTH_COLUMNS)
 
 
 def users_growth_backfill(spark: SparkSession, base: str) -> DataFrame:
@@ -105,16 +105,18 @@ def users_growth_backfill(spark: SparkSession, base: str) -> DataFrame:
     return write_and_read(growth_snapshots(spark, base), f"{run}/users_growth_accounting", "date")
 
 
-def users_growth_accounting_load(spark: SparkSession, base: str) -> DataFrame:
+def users_growth_accounting_load(
+    spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END
+) -> DataFrame:
     """The growth-accounting table loaded one day at a time."""
     run = new_run_dir(spark, "users_growth_accounting_load")
-    staged = stage_by_day(user_activity(spark, base), f"{run}/active_users")
+    staged = stage_by_day(user_activity(spark, base, start, end), f"{run}/active_users")
     return load_periods(
         spark,
         f"{run}/users_growth_accounting",
         GROWTH_SCHEMA,
         "date",
-        day_range(START, END),
+        day_range(start, end),
         _prev_day,
         lambda prev, d: growth_step(prev, staged.where(F.col("date") == F.lit(d)), "user_id", d),
     )
@@ -139,7 +141,8 @@ def _datelist_schema(keys: list[tuple[str, T.DataType]], list_col: str = "dates_
     )
 
 
-def _datelist_load(spark, activity: DataFrame, job: str, keys, list_col: str = "dates_active") -> DataFrame:
+def _datelist_load(spark, activity: DataFrame, job: str, keys, list_col: str = "dates_active",
+                   start: _dt.date = START, end: _dt.date = END) -> DataFrame:
     run = new_run_dir(spark, job)
     staged = stage_by_day(activity, f"{run}/activity")
     names = [k for k, _ in keys]
@@ -148,30 +151,44 @@ def _datelist_load(spark, activity: DataFrame, job: str, keys, list_col: str = "
         f"{run}/{job}",
         _datelist_schema(keys, list_col),
         "date",
-        day_range(START, END),
+        day_range(start, end),
         _prev_day,
         lambda prev, d: datelist_step(prev, staged.where(F.col("date") == F.lit(d)), names, d, list_col),
     )
 
 
-def users_cumulated_load(spark: SparkSession, base: str) -> DataFrame:
+def users_cumulated_load(spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END) -> DataFrame:
     """Daily users_cumulated: each user's active dates so far."""
-    return _datelist_load(spark, user_activity(spark, base), "users_cumulated", [("user_id", T.LongType())])
+    return _datelist_load(
+        spark, user_activity(spark, base, start, end), "users_cumulated", [("user_id", T.LongType())],
+        start=start, end=end,
+    )
+
+
+def host_activity(spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END) -> DataFrame:
+    """Distinct (host, date) with a hit, whoever the user."""
+    return active_days(_events(spark, base), ["host"], "event_time", start, end)
 
 
-def hosts_cumulated_load(spark: SparkSession, base: str) -> DataFrame:
+def hosts_cumulated_load(spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END) -> DataFrame:
     """Daily hosts_cumulated: each host's active dates so far."""
-    act = active_days(_events(spark, base), ["host"], "event_time", START, END)
-    return _datelist_load(spark, act, "hosts_cumulated", [("host", T.StringType())], "host_activity_datelist")
+    return _datelist_load(
+        spark, host_activity(spark, base, start, end), "hosts_cumulated", [("host", T.StringType())],
+        "host_activity_datelist", start, end,
+    )
 
 
-def user_browser_cumulated_load(spark: SparkSession, base: str) -> DataFrame:
+def user_browser_cumulated_load(
+    spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END
+) -> DataFrame:
     """Daily user_devices_cumulated: active dates per user and browser type."""
     return _datelist_load(
         spark,
-        browser_activity(spark, base),
+        browser_activity(spark, base, start, end),
         "user_devices_cumulated",
         [("user_id", T.LongType()), ("browser_type", T.StringType())],
+        start=start,
+        end=end,
     )
 
 
@@ -194,10 +211,10 @@ def user_activity_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------- monthly arrays
 
-def user_daily_hits(spark: SparkSession, base: str) -> DataFrame:
+def user_daily_hits(spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END) -> DataFrame:
     """Hits per (user_id, date), repeated rows counted; NULL users ignored."""
     ev = _events(spark, base).where(F.col("user_id").isNotNull())
-    return daily_counts(ev, ["user_id"], "event_time", START, END)
+    return daily_counts(ev, ["user_id"], "event_time", start, end)
 
 
 HIT_ARRAY_SCHEMA = T.StructType(
@@ -211,16 +228,21 @@ HIT_ARRAY_SCHEMA = T.StructType(
 )
 
 
-def monthly_user_site_hits_load(spark: SparkSession, base: str) -> DataFrame:
-    """Daily snapshots of each user's month-to-date hit array."""
+def monthly_user_site_hits_load(
+    spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END
+) -> DataFrame:
+    """Daily snapshots of each user's month-to-date hit array.
+
+    ``start`` must be the first day of a month (or follow a stored day).
+    """
     run = new_run_dir(spark, "monthly_user_site_hits_load")
-    staged = stage_by_day(user_daily_hits(spark, base), f"{run}/daily_hits")
+    staged = stage_by_day(user_daily_hits(spark, base, start, end), f"{run}/daily_hits")
     return load_periods(
         spark,
         f"{run}/monthly_user_site_hits",
         HIT_ARRAY_SCHEMA,
         "date_partition",
-        day_range(START, END),
+        day_range(start, end),
         _prev_day_in_month,
         lambda prev, d: hit_array_step(prev, staged.where(F.col("date") == F.lit(d)), "user_id", d),
     )
@@ -254,7 +276,8 @@ ARRAY_METRICS_SCHEMA = T.StructType(
 )
 
 
-def _upsert_month_load(spark, job: str, staged: DataFrame, schema: T.StructType, keys, arrays, element_type):
+def _upsert_month_load(spark, job: str, staged: DataFrame, schema: T.StructType, keys, arrays, element_type,
+                       start: _dt.date = START, end: _dt.date = END):
     """Daily upsert into a table partitioned by month_start.
 
     Each day's new month partition is first written to a staging folder, then
@@ -264,7 +287,7 @@ def _upsert_month_load(spark, job: str, staged: DataFrame, schema: T.StructType,
     run = new_run_dir(spark, job)
     target, staging = f"{run}/{job}", f"{run}/staging"
     write_partitions(spark.createDataFrame([], schema), target, "month_start")
-    for d in day_range(START, END):
+    for d in day_range(start, end):
         current = read_partition(spark, target, schema, "month_start", d.replace(day=1))
         today = staged.where(F.col("date") == F.lit(d))
         new = set_day_slots(current, today, keys, d, arrays, element_type).select(*schema.fieldNames())
@@ -273,21 +296,21 @@ def _upsert_month_load(spark, job: str, staged: DataFrame, schema: T.StructType,
     return read_stored(spark, target, schema)
 
 
-def array_metrics_load(spark: SparkSession, base: str) -> DataFrame:
+def array_metrics_load(spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END) -> DataFrame:
     """Monthly array_metrics of daily site hits, upserted day by day."""
     run = new_run_dir(spark, "array_metrics_input")
     staged = stage_by_day(
-        user_daily_hits(spark, base).withColumn("metric_name", F.lit(SITE_HITS)), f"{run}/daily_hits"
+        user_daily_hits(spark, base, start, end).withColumn("metric_name", F.lit(SITE_HITS)), f"{run}/daily_hits"
     )
     return _upsert_month_load(
         spark, "array_metrics", staged, ARRAY_METRICS_SCHEMA, ["user_id", "metric_name"],
-        {"metric_array": "num_hits"}, "float",
+        {"metric_array": "num_hits"}, "float", start, end,
     )
 
 
-def array_metrics_final(spark: SparkSession, base: str) -> DataFrame:
+def array_metrics_final(spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END) -> DataFrame:
     """The fully loaded array_metrics rows, computed in one pass."""
-    daily = user_daily_hits(spark, base).withColumn("metric_name", F.lit(SITE_HITS))
+    daily = user_daily_hits(spark, base, start, end).withColumn("metric_name", F.lit(SITE_HITS))
     return month_arrays(daily, ["user_id", "metric_name"], {"metric_array": "num_hits"}, "float").select(
         *ARRAY_METRICS_SCHEMA.fieldNames()
     )
@@ -313,23 +336,25 @@ HOST_REDUCED_SCHEMA = T.StructType(
 )
 
 
-def host_daily_stats(spark: SparkSession, base: str) -> DataFrame:
+def host_daily_stats(spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END) -> DataFrame:
     """Hits (all rows) and distinct non-NULL users per (host, date)."""
     return daily_counts(
         _events(spark, base),
         ["host"],
         "event_time",
-        START,
-        END,
+        start,
+        end,
         {"num_hits": F.count(F.lit(1)), "num_visitors": F.count_distinct("user_id")},
     )
 
 
-def host_activity_reduced_load(spark: SparkSession, base: str) -> DataFrame:
+def host_activity_reduced_load(
+    spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END
+) -> DataFrame:
     """Monthly reduced fact per host with daily hits and unique visitors."""
     run = new_run_dir(spark, "host_activity_input")
-    staged = stage_by_day(host_daily_stats(spark, base), f"{run}/host_daily")
+    staged = stage_by_day(host_daily_stats(spark, base, start, end), f"{run}/host_daily")
     return _upsert_month_load(
         spark, "host_activity_reduced", staged, HOST_REDUCED_SCHEMA, ["host"],
-        {"hit_array": "num_hits", "unique_visitors": "num_visitors"}, "bigint",
+        {"hit_array": "num_hits", "unique_visitors": "num_visitors"}, "bigint", start, end,
     )
