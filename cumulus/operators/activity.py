@@ -34,12 +34,14 @@ def active_days(
     start: _dt.date,
     end: _dt.date,
     date_col: str = "date",
+    distinct: bool = True,
 ) -> DataFrame:
-    """Distinct (keys..., date) for rows with non-NULL keys in [start, end].
+    """(keys..., date) for rows with non-NULL keys in [start, end].
 
-    A distinct is a hash aggregate with a map-side partial stage, so a key
-    holding a large share of rows collapses to one row per day before any
-    shuffle.
+    With ``distinct`` the rows are made unique by a hash aggregate with a
+    map-side partial stage, so a key holding a large share of rows collapses
+    to one row per day before any shuffle.  Without it the rows are left for
+    a consumer that deduplicates anyway (``collect_set``), saving a shuffle.
     """
     cond = None
     for k in keys:
@@ -48,7 +50,8 @@ def active_days(
     rows = between_days(events, ts, start, end)
     if cond is not None:
         rows = rows.where(cond)
-    return rows.select(*keys, utc_date(ts).alias(date_col)).distinct()
+    out = rows.select(*keys, utc_date(ts).alias(date_col))
+    return out.distinct() if distinct else out
 
 
 def daily_counts(

@@ -59,12 +59,12 @@ def datelist_snapshot(
 ) -> DataFrame:
     """The snapshot of ``as_of`` in one pass: every key's active dates so far.
 
-    ``activity`` holds distinct (keys, date) rows, so each list is bounded by
-    the number of calendar days.
+    ``activity`` holds (keys, date) rows, repeats allowed: the set is built
+    map-side, so each list is bounded by the number of calendar days.
     """
     rows = activity.where(F.col(activity_date) <= F.lit(as_of))
     return rows.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(activity_date)).alias(list_col)
+        F.sort_array(F.collect_set(activity_date)).alias(list_col)
     ).withColumn(date_col, F.lit(as_of))
 
 
@@ -77,7 +77,7 @@ def datelist_backfill(
 ) -> DataFrame:
     """All daily snapshots from each key's first active date through ``end``."""
     per_key = activity.groupBy(*keys).agg(
-        F.sort_array(F.collect_list("date")).alias("_all"), F.min("date").alias("_first")
+        F.sort_array(F.collect_set("date")).alias("_all"), F.min("date").alias("_first")
     )
     snap = per_key.select(
         *keys, "_all", F.explode(F.sequence(F.col("_first"), F.lit(end))).alias(date_col)

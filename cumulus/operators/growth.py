@@ -54,13 +54,14 @@ def _weekly_state(is_first: Column, active: Column, gap: Column) -> Column:
 def growth_backfill(activity: DataFrame, key: str, end: _dt.date, date_col: str = "date") -> DataFrame:
     """Every daily snapshot from each user's first active date through ``end``.
 
-    ``activity`` holds distinct (key, date) rows.  One shuffle groups each
-    user's active dates (at most one per calendar day, so the list is bounded
-    by the date range, not by the user's row count); each snapshot is then an
-    ``explode(sequence)`` with array filters evaluated in the JVM.
+    ``activity`` holds (key, date) rows, repeats allowed.  One shuffle
+    groups each user's distinct active dates; the set is built map-side, so a
+    user with a huge share of rows sends at most one entry per calendar day
+    from each task, and the list is bounded by the date range.  Each snapshot
+    is then an ``explode(sequence)`` with array filters evaluated in the JVM.
     """
     per_user = activity.groupBy(key).agg(
-        F.sort_array(F.collect_list(date_col)).alias("_all"),
+        F.sort_array(F.collect_set(date_col)).alias("_all"),
         F.min(date_col).alias("first_active_date"),
     )
     snap = per_user.select(

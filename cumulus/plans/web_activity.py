@@ -63,9 +63,11 @@ def _prev_day_in_month(d: _dt.date) -> _dt.date | None:
     return None if d.day == 1 else d - ONE_DAY
 
 
-def user_activity(spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END) -> DataFrame:
-    """Distinct (user_id, date) with a hit; NULL users ignored."""
-    return active_days(_events(spark, base), ["user_id"], "event_time", start, end)
+def user_activity(
+    spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END, distinct: bool = True
+) -> DataFrame:
+    """(user_id, date) with a hit, distinct unless asked otherwise; NULL users ignored."""
+    return active_days(_events(spark, base), ["user_id"], "event_time", start, end, distinct=distinct)
 
 
 def browser_activity(spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END) -> DataFrame:
@@ -96,7 +98,7 @@ GROWTH_SCHEMA = T.StructType(
 
 def growth_snapshots(spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END) -> DataFrame:
     """All daily growth-accounting rows, lazily, in one pass."""
-    return growth_backfill(user_activity(spark, base, start, end), "user_id", end).select("user_id", *GROWTH_COLUMNS)
+    return growth_backfill(user_activity(spark, base, start, end, distinct=False), "user_id", end).select("user_id", *GROWTH_COLUMNS)
 
 
 def users_growth_backfill(spark: SparkSession, base: str) -> DataFrame:
@@ -194,7 +196,7 @@ def user_browser_cumulated_load(
 
 def user_datelist_int(spark: SparkSession, base: str) -> DataFrame:
     """32-day activity bitmap per user as of the last loaded day."""
-    snap = datelist_snapshot(user_activity(spark, base), ["user_id"], END)
+    snap = datelist_snapshot(user_activity(spark, base, distinct=False), ["user_id"], END)
     return datelist_to_bits(snap, "dates_active", END).select("user_id", "datelist_int", "date")
 
 
