@@ -39,27 +39,42 @@ def hit_array_step(
     )
 
 
-def hit_array_snapshot(daily: DataFrame, key: str, ds: _dt.date, count_col: str = "num_hits") -> DataFrame:
-    """The month-to-date hit array snapshot of ``ds`` in one pass.
+def hit_array_snapshots(
+    daily: DataFrame, key: str, snapshot_dates: Sequence[_dt.date], count_col: str = "num_hits"
+) -> DataFrame:
+    """Month-to-date hit array snapshots of several dates in one pass.
 
-    ``daily`` holds per (key, date) counts.  Each key's counts for the month
-    (at most 31) become a day-to-count map, read back by slot.
+    ``daily`` holds per (key, date) counts.  Each day's row meets the
+    requested snapshot dates of its month (a broadcast table of those dates)
+    and is kept for those on or after it; each (key, snapshot) then gathers at
+    most 31 day-to-count entries, read back by slot.
     """
-    first = ds.replace(day=1)
-    rows = daily.where((F.col("date") >= F.lit(first)) & (F.col("date") <= F.lit(ds)))
-    per_key = rows.groupBy(key).agg(
+    spark = daily.sparkSession
+    cal = spark.createDataFrame(
+        [(d, d.replace(day=1)) for d in snapshot_dates], "date_partition date, month_start date"
+    )
+    rows = daily.withColumn("month_start", month_start("date")).join(F.broadcast(cal), "month_start").where(
+        F.col("date") <= F.col("date_partition")
+    )
+    per_key = rows.groupBy(key, "date_partition", "month_start").agg(
         F.map_from_entries(F.collect_list(F.struct(F.dayofmonth("date"), F.col(count_col).cast("bigint")))).alias("_m"),
         F.min("date").alias("first_found_date"),
     )
+    slots = F.sequence(F.lit(1), F.dayofmonth("date_partition"))
     return per_key.select(
         key,
-        F.transform(F.sequence(F.lit(1), F.lit(ds.day)), lambda k: F.try_element_at("_m", k)).alias("hit_array"),
-        F.lit(first).alias("month_start"),
+        F.transform(slots, lambda k: F.try_element_at("_m", k)).alias("hit_array"),
+        "month_start",
         "first_found_date",
-        F.lit(ds).alias("date_partition"),
+        "date_partition",
     )
 
 
+def hit_array_snapshot(daily: DataFrame, key: str, ds: _dt.date, count_col: str = "num_hits") -> DataFrame:
+    """The month-to-date hit array snapshot of ``ds`` in one pass."""
+    return hit_array_snapshots(daily, key, [ds], count_col)
+
+
 def set_day_slots(
     current: DataFrame,
     today: DataFrame,

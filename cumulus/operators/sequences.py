@@ -10,7 +10,7 @@ group.  Both windows stay small however many rows a key has.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,20 +21,24 @@ def running_total(
     keys: Sequence[str],
     coarse: str,
     fine: Sequence[str],
-    value: Column,
-    out: str,
+    values: Mapping[str, Column],
 ) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the key's rows up to and
-    including this one, ordered by (coarse, *fine), which must be unique."""
+    """Add one column per entry of ``values``: the sum of that value over the
+    key's rows up to and including this one, ordered by (coarse, *fine),
+    which must be unique.  All sums share one pass of each window."""
     keys = list(keys)
-    rows = df.withColumn("_val", value.cast("long"))
-    per = rows.groupBy(*keys, coarse).agg(F.sum("_val").alias("_sub"))
+    names = list(values)
+    rows = df.select("*", *[v.cast("long").alias(f"_v_{n}") for n, v in values.items()])
+    per = rows.groupBy(*keys, coarse).agg(*[F.sum(f"_v_{n}").alias(f"_sub_{n}") for n in names])
     before = Window.partitionBy(*keys).orderBy(coarse).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per.select(*keys, coarse, F.coalesce(F.sum("_sub").over(before), F.lit(0)).alias("_off"))
+    offsets = per.select(
+        *keys, coarse, *[F.coalesce(F.sum(f"_sub_{n}").over(before), F.lit(0)).alias(f"_off_{n}") for n in names]
+    )
     inside = Window.partitionBy(*keys, coarse).orderBy(*fine).rowsBetween(Window.unboundedPreceding, 0)
-    within = rows.withColumn("_in", F.sum("_val").over(inside))
-    return within.join(offsets, [*keys, coarse]).withColumn(out, F.col("_off") + F.col("_in")).drop(
-        "_val", "_off", "_in"
+    within = rows.select("*", *[F.sum(f"_v_{n}").over(inside).alias(f"_in_{n}") for n in names])
+    joined = within.join(offsets, [*keys, coarse])
+    return joined.select(
+        *df.columns, *[(F.col(f"_off_{n}") + F.col(f"_in_{n}")).alias(n) for n in names]
     )
 
 
@@ -51,13 +55,13 @@ def best_stretch(
     (all rows when the key has fewer).
 
     With positions p and running sums S(p), the stretch ending at p sums
-    S(p) - S(p - n); S(p - n) is found by an equi-join on (key, p).
+    S(p) - S(p - n); S(p - n) is found by an equi-join on (key, p), which is
+    distributed by (key, p) rather than by key alone.
     """
     keys = list(keys)
-    r = running_total(df, keys, coarse, fine, value, "_cum")
-    r = running_total(r, keys, coarse, fine, F.lit(1), "_pos")
+    r = running_total(df, keys, coarse, fine, {"_cum": value, "_pos": F.lit(1)}).select(*keys, "_pos", "_cum")
     ahead = r.select(*keys, (F.col("_pos") + n).alias("_pos"), F.col("_cum").alias("_cum_before"))
-    j = r.select(*keys, "_pos", "_cum").join(ahead, [*keys, "_pos"], "left")
+    j = r.join(ahead, [*keys, "_pos"], "left")
     stretch = F.col("_cum") - F.coalesce(F.col("_cum_before"), F.lit(0))
     return j.groupBy(*keys).agg(F.max(stretch).cast("int").alias(out))
 
@@ -78,6 +82,6 @@ def longest_streak(
     """
     keys = list(keys)
     flagged = df.withColumn("_ok", F.coalesce(predicate, F.lit(False)))
-    r = running_total(flagged, keys, coarse, fine, (~F.col("_ok")).cast("int"), "_breaks")
+    r = running_total(flagged, keys, coarse, fine, {"_breaks": (~F.col("_ok")).cast("int")})
     runs = r.groupBy(*keys, "_breaks").agg(F.count_if("_ok").alias("_len"))
     return runs.groupBy(*keys).agg(F.max("_len").cast("int").alias(out))

@@ -13,7 +13,7 @@ from cumulus.functions.text import parse_minutes
 from cumulus.operators.facts import check_contract, contains_flag, deduplicate, find_duplicates, flag_rates
 from cumulus.operators.reports import grouping_report, top_ties
 from cumulus.operators.sequences import best_stretch, longest_streak
-from cumulus.sources.storage import new_run_dir, write_and_read
+from cumulus.sources.storage import materialize, new_run_dir, write_and_read
 from cumulus.sources.tables import read_table
 
 BOX_KEY = ["game_id", "team_id", "player_id"]
@@ -139,16 +139,23 @@ def grouping_set_leaders(spark: SparkSession, base: str) -> DataFrame:
 def team_best_90_game_stretch(spark: SparkSession, base: str) -> DataFrame:
     """Most wins in any 90 consecutive games of each team."""
     g = games_once(spark, base)
-    home = g.select(F.col("home_team_id").alias("team_id"), "game_date_est", "game_id",
-                    F.coalesce(F.col("home_team_wins") == 1, F.lit(False)).alias("_won"))
-    away = g.select(F.col("visitor_team_id").alias("team_id"), "game_date_est", "game_id",
-                    F.coalesce(F.col("home_team_wins") == 0, F.lit(False)).alias("_won"))
-    played = home.unionByName(away)
-    return best_stretch(played, ["team_id"], "game_date_est", ["game_id"], F.col("_won").cast("int"), 90, "max_wins_90")
+    sides = F.explode(
+        F.array(
+            F.struct(F.col("home_team_id").alias("team_id"),
+                     F.coalesce(F.col("home_team_wins") == 1, F.lit(False)).alias("_won")),
+            F.struct(F.col("visitor_team_id").alias("team_id"),
+                     F.coalesce(F.col("home_team_wins") == 0, F.lit(False)).alias("_won")),
+        )
+    )
+    played = g.select("game_date_est", "game_id", sides.alias("_s")).select(
+        "_s.team_id", "game_date_est", "game_id", "_s._won"
+    )
+    # The two-level running total reads its input twice; compute it once.
+    return best_stretch(materialize(played), ["team_id"], "game_date_est", ["game_id"], F.col("_won").cast("int"), 90, "max_wins_90")
 
 
 def player_longest_scoring_streak(spark: SparkSession, base: str) -> DataFrame:
     """Longest run of consecutive games with more than 10 points per player."""
     d = deduplicate(box_scores(spark, base).select("game_id", "player_id", "pts"), ["game_id", "player_id"])
-    games = d.join(games_once(spark, base).select("game_id", "game_date_est"), "game_id")
+    games = materialize(d.join(games_once(spark, base).select("game_id", "game_date_est"), "game_id"))
     return longest_streak(games, ["player_id"], "game_date_est", ["game_id"], F.col("pts") > 10, "longest_streak")

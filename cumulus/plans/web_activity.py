@@ -32,6 +32,7 @@ from cumulus.operators.growth import (
 from cumulus.operators.monthly import (
     array_length_profile as _array_length_profile,
     hit_array_snapshot,
+    hit_array_snapshots,
     hit_array_step,
     month_arrays,
     set_day_slots,
@@ -252,20 +253,13 @@ def monthly_user_site_hits_load(
 
 def monthly_hits_first_days(spark: SparkSession, base: str) -> DataFrame:
     """First three days' hits of each month, from month-end snapshots."""
-    daily = user_daily_hits(spark, base)
-    parts = [
-        sum_array_positions(
-            hit_array_snapshot(daily, "user_id", ds),
-            ["date_partition", "month_start"],
-            "hit_array",
-            {"num_hits_first_day": 0, "num_hits_second_day": 1, "num_hits_third_day": 2},
-        )
-        for ds in MONTH_END_SNAPSHOTS
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    snaps = hit_array_snapshots(user_daily_hits(spark, base), "user_id", MONTH_END_SNAPSHOTS)
+    return sum_array_positions(
+        snaps,
+        ["date_partition", "month_start"],
+        "hit_array",
+        {"num_hits_first_day": 0, "num_hits_second_day": 1, "num_hits_third_day": 2},
+    )
 
 
 ARRAY_METRICS_SCHEMA = T.StructType(

@@ -86,3 +86,10 @@ def read_partition(
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its
+    lineage, for inputs that a plan reads more than once."""
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)
