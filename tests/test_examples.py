@@ -244,3 +244,23 @@ def test_decode_sets_aside_bad_messages(spark):
     assert [got[i][0] for i in (2, 3, 4, 5)] == [
         "bad_event_time_format", "invalid_event_time", "not_json_object", "missing_event_time"
     ]
+
+
+def test_hot_contexts_are_split_without_losing_or_repeating_pairs(spark):
+    import itertools
+    import random
+
+    rnd = random.Random(7)
+    rows = [(g, p, rnd.choice("AB"), float(rnd.randint(0, 9))) for g in range(4) for p in range(g * 3, g * 3 + 12 + 20 * (g == 0))]
+    df = spark.createDataFrame(rows, "game_id int, player_id int, team string, pts double")
+    salted = cooccurrence_pairs(df, "game_id", "player_id", "team", "pts", hot_size=5)
+    brute = {}
+    for g, members in itertools.groupby(sorted(rows), key=lambda r: r[0]):
+        members = list(members)
+        for x, y in itertools.permutations(members, 2):
+            if x[1] > y[1]:
+                k = (x[1], y[1], x[2] == y[2])
+                n, sx, sy = brute.get(k, (0, 0.0, 0.0))
+                brute[k] = (n + 1, sx + x[3], sy + y[3])
+    got = {(r.subject, r.object, r.same_group): (r.num_contexts, r.subject_measure, r.object_measure) for r in salted.collect()}
+    assert got == brute
