@@ -9,6 +9,7 @@ from decimal import Decimal
 import duckdb
 import numpy as np
 import pandas as pd
+from pyspark.sql import Row
 
 TABLES = (
     "web_events", "devices", "hit_log", "ip_ranges", "player_seasons", "games", "game_details",
@@ -29,6 +30,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, Row):
+        return _norm(v.asDict())
     if isinstance(v, (np.ndarray, list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
