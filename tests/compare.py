@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 from decimal import Decimal
 
@@ -28,6 +29,11 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, str) and v[:1] in "{[" and v[-1:] in "}]":
+        try:
+            return ("json", _norm(json.loads(v)))
+        except ValueError:
+            return v
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, Row):
@@ -36,6 +42,10 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int) and not isinstance(v, bool):
+        return float(v) if abs(v) < 2**53 else v
     if isinstance(v, (np.floating, float, Decimal)):
         f = float(v)
         return float(f"{f:.9g}")
