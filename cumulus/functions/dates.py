@@ -27,16 +27,3 @@ def month_start(d: Column | str) -> Column:
 def days_in_month(d: Column | str) -> Column:
     """Number of days in the date's month."""
     return F.dayofmonth(F.last_day(F.col(d) if isinstance(d, str) else d))
-
-
-def utc_day_bounds(day) -> tuple[Column, Column]:
-    """Half-open instant range [day 00:00 UTC, next day 00:00 UTC) as literals.
-
-    Filtering on this range (instead of on a derived date) lets Parquet skip
-    row groups and partitions by their timestamp statistics.
-    """
-    import datetime as _dt
-
-    start = _dt.datetime.combine(day, _dt.time(), tzinfo=_dt.timezone.utc)
-    end = start + _dt.timedelta(days=1)
-    return F.lit(start), F.lit(end)

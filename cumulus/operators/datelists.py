@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.functions.bits import (
@@ -113,3 +113,18 @@ def activity_metrics(df: DataFrame, bits_col: str = "datelist_int") -> DataFrame
         prev_week.alias("weekly_active_previous_week"),
         today.alias("daily_active"),
     )
+
+
+def datelists_as_map(df: DataFrame, key: str, map_key: str, list_col: str = "dates_active", out: str = "dates_by") -> DataFrame:
+    """Per ``key``, one map from ``map_key`` (a browser, say) to its date list.
+
+    The rows of one key are bounded by the distinct values of ``map_key``.
+    """
+    return df.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(map_key, list_col))).alias(out))
+
+
+def merge_datelist_maps(a: str, b: str) -> Column:
+    """Union two ``map<k, array<date>>`` columns key by key, sorted and distinct."""
+    return F.map_zip_with(
+        a, b, lambda k, x, y: F.array_sort(F.array_distinct(F.concat(F.coalesce(x, _empty_dates()), F.coalesce(y, _empty_dates()))))
+    )

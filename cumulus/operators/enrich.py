@@ -41,3 +41,18 @@ def join_dimension(
         c = F.col(k).isNotNull()
         cond = c if cond is None else cond & c
     return fact.join(bounded_broadcast(dim.where(cond), row_limit), keys, how)
+
+
+def resolve_distinct(df: DataFrame, col: str, resolver, out: str, return_type: str = "string") -> DataFrame:
+    """Attach ``resolver(values)`` for a column, calling it once per distinct
+    value rather than once per row.
+
+    ``resolver`` takes and returns a pandas Series (it runs as an Arrow-batched
+    pandas UDF); values are deduplicated first, so a value repeated millions
+    of times is resolved once, and the results join back on the value.
+    """
+    from pyspark.sql.functions import pandas_udf
+
+    udf = pandas_udf(resolver, return_type)
+    resolved = df.select(col).where(F.col(col).isNotNull()).distinct().withColumn(out, udf(F.col(col)))
+    return df.join(resolved, col, "left")

@@ -86,3 +86,27 @@ def flag_rates(
 def contains_flag(col: str, token: str) -> Column:
     """True when the text contains ``token`` (case-sensitive); NULL is false."""
     return F.coalesce(F.col(col).contains(token), F.lit(False))
+
+
+def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str], update_cols: Sequence[str]) -> DataFrame:
+    """Insert rows with new keys; for existing keys overwrite only
+    ``update_cols`` and keep the target's other columns.
+
+    A full outer join on the keys with presence flags; the caller writes the
+    result to a staging location before replacing the stored rows, since a
+    job must not overwrite files it is still reading.
+    """
+    keys = list(keys)
+    others = [c for c in target.columns if c not in keys]
+    t = target.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in others], F.lit(True).alias("_in_t"))
+    u = updates.select(*keys, *[F.col(c).alias(f"_u_{c}") for c in updates.columns if c not in keys], F.lit(True).alias("_in_u"))
+    j = t.join(u, keys, "full")
+    out = []
+    for c in others:
+        if c in update_cols:
+            out.append(F.when(F.col("_in_u").isNotNull(), F.col(f"_u_{c}")).otherwise(F.col(f"_t_{c}")).alias(c))
+        elif c in updates.columns:
+            out.append(F.when(F.col("_in_t").isNotNull(), F.col(f"_t_{c}")).otherwise(F.col(f"_u_{c}")).alias(c))
+        else:
+            out.append(F.col(f"_t_{c}").alias(c))
+    return j.select(*keys, *out).select(*target.columns)

@@ -1,9 +1,12 @@
 -- Sessions per (ip, host): a new one starts after a gap of more than five minutes.
-WITH m AS (
-  SELECT topic_partition, record_offset, payload,
-         json_valid(payload) AND json_type(payload) = 'OBJECT' AS is_obj
+WITH j AS (
+  SELECT topic_partition, record_offset, CASE WHEN json_valid(payload) THEN payload END AS payload
   FROM hit_log
 ),
+m AS (
+  SELECT topic_partition, record_offset, payload, COALESCE(json_type(payload) = 'OBJECT', false) AS is_obj
+  FROM j
+),
 p AS (
   SELECT topic_partition, record_offset,
          CASE WHEN is_obj THEN payload->>'url' END AS url,

@@ -264,3 +264,38 @@ def test_hot_contexts_are_split_without_losing_or_repeating_pairs(spark):
                 brute[k] = (n + 1, sx + x[3], sy + y[3])
     got = {(r.subject, r.object, r.same_group): (r.num_contexts, r.subject_measure, r.object_measure) for r in salted.collect()}
     assert got == brute
+
+
+def test_upsert_inserts_new_keys_and_overwrites_only_listed_columns(spark):
+    from cumulus.operators.facts import upsert
+
+    target = spark.createDataFrame([(1, "a", 10), (2, "b", 20)], "k int, name string, n int")
+    updates = spark.createDataFrame([(2, "B", 99), (3, "c", 30)], "k int, name string, n int")
+    got = sorted(tuple(r) for r in upsert(target, updates, ["k"], ["n"]).collect())
+    assert got == [(1, "a", 10), (2, "b", 99), (3, "c", 30)]
+
+
+def test_datelist_maps_merge_per_key(spark):
+    from cumulus.operators.datelists import datelists_as_map, merge_datelist_maps
+
+    df = spark.createDataFrame(
+        [(1, "Chrome", [D(2023, 1, 1)]), (1, "Edge", [D(2023, 1, 2)])], "user_id int, browser_type string, dates_active array<date>"
+    )
+    m = datelists_as_map(df, "user_id", "browser_type").collect()[0].dates_by
+    assert m == {"Chrome": [D(2023, 1, 1)], "Edge": [D(2023, 1, 2)]}
+    two = spark.createDataFrame([({"x": [D(2023, 1, 2)]}, {"x": [D(2023, 1, 1), D(2023, 1, 2)], "y": [D(2023, 1, 3)]})],
+                                "a map<string,array<date>>, b map<string,array<date>>")
+    merged = two.select(merge_datelist_maps("a", "b").alias("m")).collect()[0].m
+    assert merged == {"x": [D(2023, 1, 1), D(2023, 1, 2)], "y": [D(2023, 1, 3)]}
+
+
+def test_resolver_runs_once_per_distinct_value(spark):
+    from cumulus.operators.enrich import resolve_distinct
+
+    df = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "v string")
+
+    def upper(s):
+        return s.str.upper()
+
+    got = sorted((r.v or "", r.u or "") for r in resolve_distinct(df, "v", upper, "u").collect())
+    assert got == [("", ""), ("a", "A"), ("a", "A"), ("b", "B")]
