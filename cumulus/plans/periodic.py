@@ -55,5 +55,5 @@ def load_periods(
 def stage_by_day(df: DataFrame, path: str, column: str = "date") -> DataFrame:
     """Store a day-keyed input partitioned by day, so each daily load prunes
     to its own partition instead of scanning the whole input."""
-    write_partitions(df, path, column)
+    write_partitions(df, path, column, cluster=True)
     return read_stored(df.sparkSession, path, df.schema)

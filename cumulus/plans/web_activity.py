@@ -130,6 +130,11 @@ def daily_growth_state_counts(spark: SparkSession, base: str) -> DataFrame:
     return state_counts(growth_snapshots(spark, base))
 
 
+def weekly_growth_state_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Users per day in each weekly lifecycle state."""
+    return state_counts(growth_snapshots(spark, base), "weekly_active_state")
+
+
 def retention_curve(spark: SparkSession, base: str) -> DataFrame:
     """Share of active growth rows by days since first activity."""
     return _retention_curve(growth_snapshots(spark, base))
@@ -212,6 +217,11 @@ def user_activity_metrics(spark: SparkSession, base: str) -> DataFrame:
     return activity_metrics(user_datelist_int(spark, base).drop("date"))
 
 
+def user_browser_activity_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly, weekly, previous-week and daily activity per user and browser."""
+    return activity_metrics(user_browser_datelist_int(spark, base).drop("date"))
+
+
 # ------------------------------------------------------- monthly arrays
 
 def user_daily_hits(spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END) -> DataFrame:

@@ -44,19 +44,34 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{storage_root(spark)}/cumulus/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: str | list[str] | None = None) -> None:
+def write_partitions(
+    df: DataFrame, path: str, partition_by: str | list[str] | None = None, cluster: bool = False
+) -> None:
     """Write ``df`` to ``path``, replacing only the partitions it holds.
 
     Dynamic partition overwrite makes a rerun of one period replace that
-    period's partition and leave the others untouched.
+    period's partition and leave the others untouched.  With ``cluster``
+    (for writes spanning many partitions) rows are first range-partitioned
+    on the partition columns and then the remaining columns, so each task
+    writes files for few partitions and a partition holding a large share of
+    rows is split over several tasks instead of one.
     """
+    cols = [] if not partition_by else ([partition_by] if isinstance(partition_by, str) else list(partition_by))
+    if cols and cluster:
+        rest = [c for c in df.columns if c not in cols and _orderable(df.schema[c].dataType)]
+        df = df.repartitionByRange(*cols, *rest).sortWithinPartitions(*cols)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+    if cols:
         writer = writer.partitionBy(*cols)
     writer.parquet(path)
 
 
+def _orderable(data_type) -> bool:
+    from pyspark.sql.types import ArrayType, MapType, StructType
+
+    return not isinstance(data_type, (ArrayType, MapType, StructType))
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a written table back with its declared schema and column order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
@@ -67,7 +82,7 @@ def write_and_read(
 ) -> DataFrame:
     """Write a table, then return it read back from storage (a lineage cut)."""
     schema = df.schema
-    write_partitions(df, path, partition_by)
+    write_partitions(df, path, partition_by, cluster=True)
     return read_stored(df.sparkSession, path, schema)
 
 
