@@ -31,7 +31,6 @@ from cumulus.operators.growth import (
 )
 from cumulus.operators.monthly import (
     array_length_profile as _array_length_profile,
-    hit_array_snapshot,
     hit_array_snapshots,
     hit_array_step,
     month_arrays,

@@ -4,7 +4,6 @@ partitioning, no Python evaluation, pushed-down filters and pruned scans."""
 import contextlib
 import io
 
-from pyspark.sql import functions as F
 
 from cumulus.plans import games, graph, matches, web_activity, web_analytics
 
