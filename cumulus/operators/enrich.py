@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # A dimension side is broadcast only when it is proven to hold at most this
 # many rows; larger ones take a shuffle join, which adaptive execution can
 # still turn into a broadcast or split on skew at run time.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def bounded_broadcast(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
