@@ -31,17 +31,24 @@ def load_periods(
     previous: Callable,
     build: Callable[[DataFrame, object], DataFrame],
     first=None,
+    resume: bool = False,
 ) -> DataFrame:
     """Run ``build(prev_snapshot, period)`` for each period and store it.
 
     ``previous(p)`` names the period before ``p``, or None when ``p`` starts
     afresh (a new month, say); the previous snapshot is then empty, as it is
     for ``first`` (or for the first period when ``first`` is None).
+    With ``resume``, periods already stored are skipped, so a load stopped by
+    a failed job continues after the last period it wrote (each period's
+    write replaces its partition atomically, so a stored one is complete).
     Returns the whole stored table.
     """
     periods = list(periods)
     first = periods[0] if first is None and periods else first
+    done = stored_periods(spark, target, schema, column) if resume else set()
     for p in periods:
+        if p in done:
+            continue
         before = previous(p)
         if p == first or before is None:
             prev = empty(spark, schema)
@@ -57,3 +64,15 @@ def stage_by_day(df: DataFrame, path: str, column: str = "date") -> DataFrame:
     to its own partition instead of scanning the whole input."""
     write_partitions(df, path, column, cluster=True)
     return read_stored(df.sparkSession, path, df.schema)
+
+
+def stored_periods(spark: SparkSession, target: str, schema: StructType, column: str) -> set:
+    """Period values already stored in ``target`` (one row per period, so the
+    set is bounded by the calendar, not by the data)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        rows = read_stored(spark, target, schema).select(column).distinct().collect()
+    except AnalysisException:
+        return set()
+    return {r[0] for r in rows}

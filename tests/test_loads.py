@@ -109,3 +109,26 @@ def test_scd_runs_never_overlap_and_cover_every_period(spark, tiny):
         for (s1, e1), (s2, _) in zip(runs, runs[1:]):
             assert s2 == e1 + 1
         assert runs[-1][1] == actors.LAST_YEAR
+
+
+def test_resumed_load_skips_stored_periods_and_finishes(spark, tiny):
+    from cumulus.operators.datelists import datelist_step
+    from cumulus.plans.periodic import load_periods
+    from cumulus.sources.storage import new_run_dir
+
+    run = new_run_dir(spark, "resume_check")
+    act = W.user_activity(spark, tiny, START, END)
+    schema = W._datelist_schema([("user_id", W.T.LongType())])
+    built = []
+
+    def build(prev, d):
+        built.append(d)
+        return datelist_step(prev, act.where(F.col("date") == d), ["user_id"], d)
+
+    days = day_range(START, END)
+    load_periods(spark, f"{run}/t", schema, "date", days[:3], W._prev_day, build)
+    built.clear()
+    out = load_periods(spark, f"{run}/t", schema, "date", days, W._prev_day, build, resume=True)
+    assert built == days[3:]
+    back = datelist_backfill(act, ["user_id"], END)
+    same(out, back.select(*out.columns))
