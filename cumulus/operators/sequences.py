@@ -25,10 +25,11 @@ def running_total(
 ) -> DataFrame:
     """Add one column per entry of ``values``: the sum of that value over the
     key's rows up to and including this one, ordered by (coarse, *fine),
-    which must be unique.  All sums share one pass of each window."""
+    which must be unique; a NULL value adds nothing.  All sums share one pass
+    of each window."""
     keys = list(keys)
     names = list(values)
-    rows = df.select("*", *[v.cast("long").alias(f"_v_{n}") for n, v in values.items()])
+    rows = df.select("*", *[F.coalesce(v.cast("long"), F.lit(0)).alias(f"_v_{n}") for n, v in values.items()])
     per = rows.groupBy(*keys, coarse).agg(*[F.sum(f"_v_{n}").alias(f"_sub_{n}") for n in names])
     before = Window.partitionBy(*keys).orderBy(coarse).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per.select(
