@@ -108,19 +108,30 @@ def users_growth_backfill(spark: SparkSession, base: str) -> DataFrame:
 
 
 def users_growth_accounting_load(
-    spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END
+    spark: SparkSession,
+    base: str,
+    start: _dt.date = START,
+    end: _dt.date = END,
+    target: str | None = None,
+    first: _dt.date | None = None,
 ) -> DataFrame:
-    """The growth-accounting table loaded one day at a time."""
+    """The growth-accounting table loaded one day at a time.
+
+    ``target`` names an existing table to load into (a new one by default)
+    and ``first`` its first day; rerunning days of an existing table reads
+    the stored day before ``start`` and replaces only the days it loads.
+    """
     run = new_run_dir(spark, "users_growth_accounting_load")
     staged = stage_by_day(user_activity(spark, base, start, end), f"{run}/active_users")
     return load_periods(
         spark,
-        f"{run}/users_growth_accounting",
+        target or f"{run}/users_growth_accounting",
         GROWTH_SCHEMA,
         "date",
         day_range(start, end),
         _prev_day,
         lambda prev, d: growth_step(prev, staged.where(F.col("date") == F.lit(d)), "user_id", d),
+        first=first,
     )
 
 
@@ -149,26 +160,35 @@ def _datelist_schema(keys: list[tuple[str, T.DataType]], list_col: str = "dates_
 
 
 def _datelist_load(spark, activity: DataFrame, job: str, keys, list_col: str = "dates_active",
-                   start: _dt.date = START, end: _dt.date = END) -> DataFrame:
+                   start: _dt.date = START, end: _dt.date = END, target: str | None = None,
+                   first: _dt.date | None = None) -> DataFrame:
     run = new_run_dir(spark, job)
     staged = stage_by_day(activity, f"{run}/activity")
     names = [k for k, _ in keys]
     return load_periods(
         spark,
-        f"{run}/{job}",
+        target or f"{run}/{job}",
         _datelist_schema(keys, list_col),
         "date",
         day_range(start, end),
         _prev_day,
         lambda prev, d: datelist_step(prev, staged.where(F.col("date") == F.lit(d)), names, d, list_col),
+        first=first,
     )
 
 
-def users_cumulated_load(spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END) -> DataFrame:
-    """Daily users_cumulated: each user's active dates so far."""
+def users_cumulated_load(
+    spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END,
+    target: str | None = None, first: _dt.date | None = None,
+) -> DataFrame:
+    """Daily users_cumulated: each user's active dates so far.
+
+    ``target`` and ``first`` load into an existing table (see
+    :func:`users_growth_accounting_load`).
+    """
     return _datelist_load(
         spark, user_activity(spark, base, start, end), "users_cumulated", [("user_id", T.LongType())],
-        start=start, end=end,
+        start=start, end=end, target=target, first=first,
     )
 
 
@@ -177,16 +197,20 @@ def host_activity(spark: SparkSession, base: str, start: _dt.date = START, end:
     return active_days(_events(spark, base), ["host"], "event_time", start, end)
 
 
-def hosts_cumulated_load(spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END) -> DataFrame:
+def hosts_cumulated_load(
+    spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END,
+    target: str | None = None, first: _dt.date | None = None,
+) -> DataFrame:
     """Daily hosts_cumulated: each host's active dates so far."""
     return _datelist_load(
         spark, host_activity(spark, base, start, end), "hosts_cumulated", [("host", T.StringType())],
-        "host_activity_datelist", start, end,
+        "host_activity_datelist", start, end, target, first,
     )
 
 
 def user_browser_cumulated_load(
-    spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END
+    spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END,
+    target: str | None = None, first: _dt.date | None = None,
 ) -> DataFrame:
     """Daily user_devices_cumulated: active dates per user and browser type."""
     return _datelist_load(
@@ -196,6 +220,8 @@ def user_browser_cumulated_load(
         [("user_id", T.LongType()), ("browser_type", T.StringType())],
         start=start,
         end=end,
+        target=target,
+        first=first,
     )
 
 
@@ -241,22 +267,25 @@ HIT_ARRAY_SCHEMA = T.StructType(
 
 
 def monthly_user_site_hits_load(
-    spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END
+    spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END,
+    target: str | None = None, first: _dt.date | None = None,
 ) -> DataFrame:
     """Daily snapshots of each user's month-to-date hit array.
 
-    ``start`` must be the first day of a month (or follow a stored day).
+    ``start`` must be the first day of a month, or follow a day stored in
+    ``target``.
     """
     run = new_run_dir(spark, "monthly_user_site_hits_load")
     staged = stage_by_day(user_daily_hits(spark, base, start, end), f"{run}/daily_hits")
     return load_periods(
         spark,
-        f"{run}/monthly_user_site_hits",
+        target or f"{run}/monthly_user_site_hits",
         HIT_ARRAY_SCHEMA,
         "date_partition",
         day_range(start, end),
         _prev_day_in_month,
         lambda prev, d: hit_array_step(prev, staged.where(F.col("date") == F.lit(d)), "user_id", d),
+        first=first,
     )
 
 
@@ -282,7 +311,7 @@ ARRAY_METRICS_SCHEMA = T.StructType(
 
 
 def _upsert_month_load(spark, job: str, staged: DataFrame, schema: T.StructType, keys, arrays, element_type,
-                       start: _dt.date = START, end: _dt.date = END):
+                       start: _dt.date = START, end: _dt.date = END, target: str | None = None):
     """Daily upsert into a table partitioned by month_start.
 
     Each day's new month partition is first written to a staging folder, then
@@ -290,7 +319,7 @@ def _upsert_month_load(spark, job: str, staged: DataFrame, schema: T.StructType,
     replaced by the same job.
     """
     run = new_run_dir(spark, job)
-    target, staging = f"{run}/{job}", f"{run}/staging"
+    target, staging = target or f"{run}/{job}", f"{run}/staging"
     write_partitions(spark.createDataFrame([], schema), target, "month_start")
     for d in day_range(start, end):
         current = read_partition(spark, target, schema, "month_start", d.replace(day=1))
@@ -301,15 +330,18 @@ def _upsert_month_load(spark, job: str, staged: DataFrame, schema: T.StructType,
     return read_stored(spark, target, schema)
 
 
-def array_metrics_load(spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END) -> DataFrame:
-    """Monthly array_metrics of daily site hits, upserted day by day."""
+def array_metrics_load(
+    spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END, target: str | None = None
+) -> DataFrame:
+    """Monthly array_metrics of daily site hits, upserted day by day (into
+    ``target`` when given, where a rerun day changes nothing)."""
     run = new_run_dir(spark, "array_metrics_input")
     staged = stage_by_day(
         user_daily_hits(spark, base, start, end).withColumn("metric_name", F.lit(SITE_HITS)), f"{run}/daily_hits"
     )
     return _upsert_month_load(
         spark, "array_metrics", staged, ARRAY_METRICS_SCHEMA, ["user_id", "metric_name"],
-        {"metric_array": "num_hits"}, "float", start, end,
+        {"metric_array": "num_hits"}, "float", start, end, target,
     )
 
 
@@ -354,12 +386,12 @@ def host_daily_stats(spark: SparkSession, base: str, start: _dt.date = START, en
 
 
 def host_activity_reduced_load(
-    spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END
+    spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END, target: str | None = None
 ) -> DataFrame:
     """Monthly reduced fact per host with daily hits and unique visitors."""
     run = new_run_dir(spark, "host_activity_input")
     staged = stage_by_day(host_daily_stats(spark, base, start, end), f"{run}/host_daily")
     return _upsert_month_load(
         spark, "host_activity_reduced", staged, HOST_REDUCED_SCHEMA, ["host"],
-        {"hit_array": "num_hits", "unique_visitors": "num_visitors"}, "bigint", start, end,
+        {"hit_array": "num_hits", "unique_visitors": "num_visitors"}, "bigint", start, end, target,
     )

@@ -132,3 +132,25 @@ def test_resumed_load_skips_stored_periods_and_finishes(spark, tiny):
     assert built == days[3:]
     back = datelist_backfill(act, ["user_id"], END)
     same(out, back.select(*out.columns))
+
+
+def test_rerunning_a_day_through_the_job_changes_nothing(spark, tiny):
+    from cumulus.sources.storage import new_run_dir
+
+    target = f"{new_run_dir(spark, 'job_rerun')}/users_growth_accounting"
+    full = W.users_growth_accounting_load(spark, tiny, START, END, target=target)
+    before = sorted(map(tuple, full.collect()))
+    day = START + dt.timedelta(days=3)
+    again = W.users_growth_accounting_load(spark, tiny, day, day, target=target, first=START)
+    assert sorted(map(tuple, again.collect())) == before
+
+
+def test_rerunning_an_upsert_day_changes_nothing(spark, tiny):
+    from cumulus.sources.storage import new_run_dir
+
+    target = f"{new_run_dir(spark, 'upsert_rerun')}/array_metrics"
+    full = W.array_metrics_load(spark, tiny, START, END, target=target)
+    before = sorted(map(tuple, full.collect()))
+    day = START + dt.timedelta(days=4)
+    again = W.array_metrics_load(spark, tiny, day, day, target=target)
+    assert sorted(map(tuple, again.collect())) == before
