@@ -13,23 +13,30 @@ PREVIOUS_7_DAYS_MASK = 0x01FC0000
 AS_OF_DAY_MASK = 0x80000000
 
 
-def datelist_bits(dates: Column | str, as_of: Column, width: int = WINDOW_DAYS) -> Column:
+def datelist_bits(
+    dates: Column | str, as_of: Column, width: int = WINDOW_DAYS, include_today: bool = True
+) -> Column:
     """Bitmap of the dates lying 0..width-1 days before ``as_of``.
 
     Bit ``width - 1 - d`` is set for a date ``d`` days before ``as_of``, so the
     as-of day is the highest bit.  Older and future dates add nothing.  The fold
     uses OR, so repeated dates are harmless.  Runs per row: no shuffle.
+
+    ``include_today=False`` shifts the window back a day: bit ``width - d`` for
+    dates 1..width days before ``as_of``, leaving the as-of day out.
     """
     col = F.col(dates) if isinstance(dates, str) else dates
+    lo, hi = (0, width) if include_today else (1, width + 1)
+    top = width - 1 if include_today else width
     in_window = F.filter(
-        col, lambda d: (F.datediff(as_of, d) >= 0) & (F.datediff(as_of, d) < width)
+        col, lambda d: (F.datediff(as_of, d) >= lo) & (F.datediff(as_of, d) < hi)
     )
     one = F.lit(1).cast("long")
     return F.aggregate(
         F.coalesce(in_window, F.array().cast("array<date>")),
         F.lit(0).cast("long"),
         lambda acc, d: acc.bitwiseOR(
-            F.call_function("shiftleft", one, F.lit(width - 1) - F.datediff(as_of, d))
+            F.call_function("shiftleft", one, F.lit(top) - F.datediff(as_of, d))
         ),
     )
 

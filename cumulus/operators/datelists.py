@@ -28,11 +28,13 @@ def datelist_step(
     ds: _dt.date,
     list_col: str = "dates_active",
     date_col: str = "date",
+    newest_first: bool = False,
 ) -> DataFrame:
     """Snapshot of ``ds`` from the snapshot of ``ds - 1`` and today's actives.
 
     Active keys get ``ds`` appended (lists stay ascending and distinct because
-    each day is added once); the others are carried forward unchanged.
+    each day is added once), or prepended with ``newest_first``; the others
+    are carried forward unchanged.
     """
     keys = list(keys)
     p = prev.select(*keys, F.col(list_col).alias("_prev"))
@@ -41,7 +43,10 @@ def datelist_step(
     return p.join(t, keys, "full").select(
         *keys,
         F.when(
-            F.col("_active"), F.concat(F.coalesce(F.col("_prev"), _empty_dates()), F.array(day))
+            F.col("_active"),
+            F.concat(F.array(day), F.coalesce(F.col("_prev"), _empty_dates()))
+            if newest_first
+            else F.concat(F.coalesce(F.col("_prev"), _empty_dates()), F.array(day)),
         )
         .otherwise(F.col("_prev"))
         .alias(list_col),

@@ -29,18 +29,27 @@ def join_dimension(
     on: str | Sequence[str],
     how: str = "inner",
     row_limit: int = BROADCAST_ROW_LIMIT,
+    defaults: dict | None = None,
+    upper: Sequence[str] = (),
 ) -> DataFrame:
     """Join a fact to a dimension, broadcasting the dimension when small.
 
     Every dimension row with an equal key pairs with the fact row, so a key
-    listed twice pairs twice; NULL keys never match.
+    listed twice pairs twice; NULL keys never match.  ``defaults`` fills
+    NULLs per column (also for fact rows a left join leaves unmatched) and
+    ``upper`` upper-cases the named text columns.
     """
     keys = [on] if isinstance(on, str) else list(on)
     cond = None
     for k in keys:
         c = F.col(k).isNotNull()
         cond = c if cond is None else cond & c
-    return fact.join(bounded_broadcast(dim.where(cond), row_limit), keys, how)
+    out = fact.join(bounded_broadcast(dim.where(cond), row_limit), keys, how)
+    for c, value in (defaults or {}).items():
+        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(value)))
+    for c in upper:
+        out = out.withColumn(c, F.upper(F.col(c)))
+    return out
 
 
 def resolve_distinct(df: DataFrame, col: str, resolver, out: str, return_type: str = "string") -> DataFrame:

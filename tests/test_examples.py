@@ -299,3 +299,33 @@ def test_resolver_runs_once_per_distinct_value(spark):
 
     got = sorted((r.v or "", r.u or "") for r in resolve_distinct(df, "v", upper, "u").collect())
     assert got == [("", ""), ("a", "A"), ("a", "A"), ("b", "B")]
+
+
+def test_bitmap_without_today_uses_the_day_before_as_top_bit(spark):
+    from cumulus.functions.bits import datelist_bits
+
+    as_of = D(2023, 3, 31)
+    df = spark.createDataFrame([([as_of, D(2023, 3, 30), D(2023, 2, 27)],)], "d array<date>")
+    row = df.select(
+        datelist_bits("d", F.lit(as_of)).alias("a"), datelist_bits("d", F.lit(as_of), include_today=False).alias("b")
+    ).first()
+    assert row.a == 0x80000000 + 0x40000000
+    assert row.b == 0x80000000 + 1
+
+
+def test_datelist_step_can_keep_newest_first(spark):
+    from cumulus.operators.datelists import datelist_step
+
+    prev = spark.createDataFrame([(1, [D(2023, 1, 2), D(2023, 1, 1)], D(2023, 1, 2))], "k int, dates_active array<date>, date date")
+    today = spark.createDataFrame([(1,)], "k int")
+    row = datelist_step(prev, today, ["k"], D(2023, 1, 3), newest_first=True).first()
+    assert row.dates_active == [D(2023, 1, 3), D(2023, 1, 2), D(2023, 1, 1)]
+
+
+def test_dimension_join_defaults_and_upper_cases(spark):
+    from cumulus.operators.enrich import join_dimension
+
+    fact = spark.createDataFrame([(1, "/a"), (2, "/b"), (None, "/c")], "device_id int, url string")
+    dim = spark.createDataFrame([(1, "chrome")], "device_id int, browser_type string")
+    out = join_dimension(fact, dim, "device_id", "left", defaults={"browser_type": "unknown"}, upper=["browser_type"])
+    assert sorted((r.url, r.browser_type) for r in out.collect()) == [("/a", "CHROME"), ("/b", "UNKNOWN"), ("/c", "UNKNOWN")]
