@@ -131,9 +131,9 @@ def game_details_grouping_sets(spark: SparkSession, base: str) -> DataFrame:
 def grouping_set_leaders(spark: SparkSession, base: str) -> DataFrame:
     """The top row(s) of each grouping level; ties kept."""
     gs = game_details_grouping_sets(spark, base)
-    players = top_ties(gs.where(F.col("aggregation_level") != "team"), "total_points", ["aggregation_level"])
-    teams = top_ties(gs.where(F.col("aggregation_level") == "team"), "games_won", ["aggregation_level"])
-    return players.unionByName(teams)
+    measure = F.when(F.col("aggregation_level") == "team", F.col("games_won")).otherwise(F.col("total_points"))
+    ranked = gs.withColumn("_measure", measure.cast("double"))
+    return top_ties(ranked, "_measure", ["aggregation_level"]).drop("_measure")
 
 
 def team_best_90_game_stretch(spark: SparkSession, base: str) -> DataFrame:

@@ -49,31 +49,37 @@ def scoring_class(pts):
     return tier(pts, SCORING_TIERS, SCORING_DEFAULT)
 
 
-def season_facts(spark: SparkSession, base: str) -> DataFrame:
+def season_facts(spark: SparkSession, base: str, statics=STATICS) -> DataFrame:
     """One row per (player_name, season) with the season as a history item."""
     ps = read_table(spark, base, "player_seasons").where(
         F.col("season").between(FIRST_SEASON, LAST_SEASON)
     )
     item = F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SEASON_STRUCT.fields])
-    return ps.select("player_name", "season", F.array(item).alias("items"), *STATICS, F.col("pts").alias("value"))
+    return ps.select("player_name", "season", F.array(item).alias("items"), *statics, F.col("pts").alias("value"))
 
 
-def _backfill(facts: DataFrame, end: int, as_of: int | None = None) -> DataFrame:
-    return cumulate_backfill(
-        facts, "player_name", "season", end, "seasons", "items", STATICS, "value",
+def _backfill(facts: DataFrame, end: int, as_of: int | None = None, statics=STATICS) -> DataFrame:
+    out = cumulate_backfill(
+        facts, "player_name", "season", end, "seasons", "items", statics, "value",
         scoring_class, "scoring_class", "current_season",
         since_col="years_since_last_active", as_of=as_of,
-    ).select(*PLAYERS_SCHEMA.fieldNames())
+    )
+    return out.select(*[c for c in PLAYERS_SCHEMA.fieldNames() if c in out.columns])
+
 
+def players_snapshots(spark: SparkSession, base: str, end: int = LAST_SEASON, statics=STATICS) -> DataFrame:
+    """Every players snapshot from 1996 through ``end``, lazily.
 
-def players_snapshots(spark: SparkSession, base: str, end: int = LAST_SEASON) -> DataFrame:
-    """Every players snapshot from 1996 through ``end``, lazily."""
-    return _backfill(season_facts(spark, base), end)
+    Reports that do not read the static attributes pass ``statics={}``: the
+    attributes travel inside the gathered history structs, where the
+    optimizer cannot prune them from the scan.
+    """
+    return _backfill(season_facts(spark, base, statics), end, statics=statics)
 
 
-def players_snapshot(spark: SparkSession, base: str, season: int) -> DataFrame:
+def players_snapshot(spark: SparkSession, base: str, season: int, statics=STATICS) -> DataFrame:
     """The single players snapshot of ``season``."""
-    return _backfill(season_facts(spark, base), season, as_of=season)
+    return _backfill(season_facts(spark, base, statics), season, as_of=season, statics=statics)
 
 
 def players_cumulative_backfill(spark: SparkSession, base: str) -> DataFrame:
@@ -102,12 +108,12 @@ def players_cumulative_load(spark: SparkSession, base: str) -> DataFrame:
 
 def players_unnest_seasons(spark: SparkSession, base: str) -> DataFrame:
     """The last snapshot's season histories as one row per player and season."""
-    return unnest_history(players_snapshot(spark, base, LAST_SEASON), ["player_name"], "seasons")
+    return unnest_history(players_snapshot(spark, base, LAST_SEASON, statics={}), ["player_name"], "seasons")
 
 
 def players_improvement_ratio(spark: SparkSession, base: str) -> DataFrame:
     """Latest-season points over first-season points per player."""
-    snap = players_snapshot(spark, base, LAST_SEASON)
+    snap = players_snapshot(spark, base, LAST_SEASON, statics={})
     return snap.select("player_name", history_ratio(snap, "seasons", "pts").alias("ratio_most_recent_to_first"))
 
 
@@ -120,7 +126,7 @@ def _players_history(snapshots: DataFrame, as_of: int) -> DataFrame:
 def players_scd_backfill(spark: SparkSession, base: str) -> DataFrame:
     """Type 2 history of scoring_class and is_active as of 2021."""
     run = new_run_dir(spark, "players_scd_backfill")
-    hist = _players_history(players_snapshots(spark, base, LAST_SEASON - 1), LAST_SEASON - 1)
+    hist = _players_history(players_snapshots(spark, base, LAST_SEASON - 1, statics={}), LAST_SEASON - 1)
     return write_and_read(hist, f"{run}/players_scd", "current_season")
 
 
@@ -129,9 +135,11 @@ def players_scd_incremental(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "players_scd_incremental")
     target = f"{run}/players_scd"
     prior = write_and_read(
-        _players_history(players_snapshots(spark, base, LAST_SEASON - 1), LAST_SEASON - 1), target, "current_season"
+        _players_history(players_snapshots(spark, base, LAST_SEASON - 1, statics={}), LAST_SEASON - 1),
+        target,
+        "current_season",
     )
-    snap = players_snapshot(spark, base, LAST_SEASON)
+    snap = players_snapshot(spark, base, LAST_SEASON, statics={})
     advanced = scd2_step(
         prior, snap, ["player_name"], ["scoring_class", "is_active"], "start_season", "end_season", LAST_SEASON
     ).withColumn("current_season", F.lit(LAST_SEASON)).select(*PLAYERS_SCD_COLUMNS)
@@ -142,7 +150,7 @@ def players_scd_incremental(spark: SparkSession, base: str) -> DataFrame:
 
 def players_state_changes(spark: SparkSession, base: str) -> DataFrame:
     """League status of every player in every season since their first."""
-    snap = players_snapshots(spark, base)
+    snap = players_snapshots(spark, base, statics={})
     played = F.transform("seasons", lambda s: s["season"])
     cur = F.col("current_season")
     return snap.select(
@@ -159,7 +167,7 @@ def players_state_changes(spark: SparkSession, base: str) -> DataFrame:
 def players_scoring_class_scd(spark: SparkSession, base: str) -> DataFrame:
     """Runs of equal scoring_class per player, overwriting the history table."""
     runs = scd2_backfill(
-        players_snapshots(spark, base), ["player_name"], "current_season", ["scoring_class"], "start_date", "end_date"
+        players_snapshots(spark, base, statics={}), ["player_name"], "current_season", ["scoring_class"], "start_date", "end_date"
     ).select(
         "player_name", "scoring_class", F.col("start_date").cast("bigint"), F.col("end_date").cast("bigint")
     )
