@@ -77,6 +77,12 @@ def actors_snapshot(spark: SparkSession, base: str, year: int) -> DataFrame:
     return _backfill(year_facts(spark, base), year, as_of=year)
 
 
+def actors_cumulative_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Every actors snapshot in one pass, written partitioned by year."""
+    run = new_run_dir(spark, "actors_cumulative_backfill")
+    return write_and_read(actors_snapshots(spark, base), f"{run}/actors", "current_year")
+
+
 def actors_cumulative_load(spark: SparkSession, base: str) -> DataFrame:
     """The actors table loaded one year at a time."""
     run = new_run_dir(spark, "actors_cumulative_load")

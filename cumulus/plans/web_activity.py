@@ -237,6 +237,12 @@ def user_browser_datelist_int(spark: SparkSession, base: str) -> DataFrame:
     return datelist_to_bits(snap, "dates_active", END).select("user_id", "browser_type", "datelist_int", "date")
 
 
+def host_datelist_int(spark: SparkSession, base: str) -> DataFrame:
+    """32-day activity bitmap per host as of the last loaded day."""
+    snap = datelist_snapshot(host_activity(spark, base), ["host"], END, "host_activity_datelist")
+    return datelist_to_bits(snap, "host_activity_datelist", END).select("host", "datelist_int", "date")
+
+
 def user_activity_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Monthly, weekly, previous-week and daily activity from the bitmap."""
     return activity_metrics(user_datelist_int(spark, base).drop("date"))
