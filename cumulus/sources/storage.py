@@ -19,22 +19,23 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, or the one given
+    to ``SparkContext.setCheckpointDir``.
 
-    When it is unset and the session runs in local mode, a temporary folder is
-    created and recorded in the session, as tests do.  A cluster session
-    without the setting is an error: a machine-local folder would be lost with
-    its executor.
+    When neither is set and the session runs in local mode, a temporary
+    folder is created and made the checkpoint folder, as tests do.  A cluster
+    session without one is an error: a machine-local folder would be lost
+    with its executor.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running jobs")
-        root = tempfile.mkdtemp(prefix="cumulus-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cumulus-"))
+        root = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
