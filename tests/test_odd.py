@@ -80,3 +80,37 @@ def test_experiment_cells_are_stable(spark, odd):
     a = {r.user_id: r.cell for r in web_analytics.experiment_assignment(spark, odd).collect()}
     b = {r.user_id: r.cell for r in web_analytics.experiment_assignment(spark, odd).collect()}
     assert a == b and set(a.values()) <= {"blue", "green", "red", "orange"}
+
+
+def test_file_stats_match_the_filesystem(spark, tiny):
+    import glob
+    import os
+
+    got = {r.table_name: (r.file_count, r.total_bytes) for r in layout.table_file_stats(spark, tiny).collect()}
+    for name in layout.STORED_TABLES:
+        path = f"{tiny}/{name}.parquet"
+        files = [path] if os.path.isfile(path) else [
+            f for f in glob.glob(f"{path}/**/*.parquet", recursive=True) if not os.path.basename(f).startswith((".", "_"))
+        ]
+        assert got[name] == (len(files), sum(os.path.getsize(f) for f in files)), name
+
+
+def test_layout_candidates_hold_every_row_and_rank_by_size(spark, tiny):
+    out = matches.match_layout_compare(spark, tiny).collect()
+    facts = matches.match_player_facts_bucketed(spark, tiny).count()
+    assert {r.sort_order for r in out} == set(matches.LAYOUT_CANDIDATES)
+    ranked = sorted(out, key=lambda r: r.size_rank)
+    assert [r.total_bytes for r in ranked] == sorted(r.total_bytes for r in out)
+    run_dirs = sorted(glob_runs(spark, "match_layout_compare"))
+    latest = run_dirs[-1]
+    for label in matches.LAYOUT_CANDIDATES:
+        assert spark.read.parquet(f"{latest}/{label.replace(',', '__')}").count() == facts
+
+
+def glob_runs(spark, job):
+    import glob
+
+    from cumulus.sources.storage import storage_root
+
+    root = storage_root(spark).removeprefix("file:")
+    return glob.glob(f"{root}/cumulus/{job}/*")
