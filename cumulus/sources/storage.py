@@ -90,14 +90,21 @@ def write_and_read(
 def read_partition(
     spark: SparkSession, path: str, schema: StructType, column: str, value
 ) -> DataFrame:
-    """The rows of one stored partition, found by partition pruning.
+    """The rows of one stored partition.
 
-    A period with no rows has no folder, so the table is filtered rather than
-    the folder opened; the result is then simply empty.
+    Only that partition's folder is listed, so the cost does not grow with
+    the number of stored periods.  A period with no rows has no folder; its
+    partition is then empty.
     """
+    from pyspark.errors import AnalysisException
     from pyspark.sql import functions as F
 
-    return read_stored(spark, path, schema).where(F.col(column) == F.lit(value))
+    data = StructType([f for f in schema.fields if f.name != column])
+    try:
+        rows = spark.read.schema(data).parquet(f"{path}/{column}={value}")
+    except AnalysisException:
+        return empty(spark, schema)
+    return rows.withColumn(column, F.lit(value).cast(schema[column].dataType)).select(*schema.fieldNames())
 
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
