@@ -243,6 +243,11 @@ def host_datelist_int(spark: SparkSession, base: str) -> DataFrame:
     return datelist_to_bits(snap, "host_activity_datelist", END).select("host", "datelist_int", "date")
 
 
+def host_activity_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly, weekly, previous-week and daily activity per host."""
+    return activity_metrics(host_datelist_int(spark, base).drop("date"))
+
+
 def user_activity_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Monthly, weekly, previous-week and daily activity from the bitmap."""
     return activity_metrics(user_datelist_int(spark, base).drop("date"))
