@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import simhash
+from cumulus.llm import archives, rules, simhash
+from cumulus.llm.contamination import contaminated, contamination
+from cumulus.llm.mixing import mix
+from cumulus.llm.packing import byte_size, pack_shards, word_count
+from cumulus.sources.storage import materialize, new_run_dir
 from cumulus.sources.tables import read_table
 
 
@@ -13,3 +17,60 @@ def simhash_components(spark: SparkSession, base: str) -> DataFrame:
     """Every document's fingerprint and the smallest id among its near copies."""
     found = simhash.near_duplicates(read_table(spark, base, "documents"), "doc_id", "text", shingle=4, radius=4)
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
+    """How many of each document's words also stand in benchmark passages of 13
+    words; a document is contaminated when they are a twentieth or more."""
+    found = contamination(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        contaminated().alias("contaminated"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """What the quality rules count in every document, and whether it stays
+    under the base rules and the decision list learned from labels."""
+    measured = materialize(read_table(spark, base, "documents").select("doc_id", rules.measures(F.col("text")).alias("m")))
+    learned = rules.learn_rules(rules.training_rows(measured, read_table(spark, base, "labels")))
+    m = F.col("m")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return measured.select(
+        "doc_id", *[m[c].alias(c) for c in counts], rules.base_failed(m).alias("base_failed"), rules.verdict(learned, m).alias("kept")
+    )
+
+
+def shard_assignment(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's shard of 16 with near equal bytes, and its place there.
+
+    ``grown_shard`` is null: only shards chosen by key can grow by one without
+    moving other documents.
+    """
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    sized = docs.withColumns({"size": byte_size(F.col("text")), "text_crc32": F.crc32(F.coalesce("text", F.lit("")))})
+    return pack_shards(sized, shards=16).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Write all pages as WARC archives, then list what they hold."""
+    path = new_run_dir(spark, "archived_pages")
+    archives.write_archives(read_table(spark, base, "pages"), path)
+    page = lambda col: F.regexp_extract(col, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+    return archives.read_archives(spark, path, payloads=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
+
+
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of every document a mix of the sources takes when they
+    weigh 1, 2, 3 in turn and none is used more than three times."""
+    docs = read_table(spark, base, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    mixed = mix(docs, weights=[1, 2, 3], repeats=3)
+    return mixed.select("doc_id", "source", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
