@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import archives, rules, simhash
+from cumulus.llm import archives, quality, rules, simhash
 from cumulus.llm.contamination import contaminated, contamination
+from cumulus.llm.language import LanguageModel, gram_counts
 from cumulus.llm.mixing import mix
 from cumulus.llm.packing import byte_size, pack_shards, word_count
+from cumulus.llm.repeats import remove_repeats
+from cumulus.llm.surrogates import replace_personal_data
 from cumulus.sources.storage import materialize, new_run_dir
 from cumulus.sources.tables import read_table
 
@@ -74,3 +77,45 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     mixed = mix(docs, weights=[1, 2, 3], repeats=3)
     return mixed.select("doc_id", "source", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+#: Stands in for the secret key of a production run.
+EXAMPLE_KEY = "example key"
+
+
+def surrogate_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's text with personal data replaced by surrogates."""
+    return replace_personal_data(read_table(spark, base, "documents"), key=EXAMPLE_KEY)
+
+
+def _fold(folds: int, fold: int) -> Column:
+    """Whether a document belongs to the part held out from training."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def languages(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's language as its text tells; a third of the documents
+    is held out from training."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text", "lang", _fold(3, 1).alias("held_out"))
+    model = LanguageModel(gram_counts(docs.where("NOT held_out")))
+    found = docs.select("doc_id", "held_out", model.predict(F.col("text")).alias("p"))
+    return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's probability of being labelled as good; a fifth of the
+    documents is held out from training."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    vectors = quality.word_vectors(docs)
+    pooled = materialize(docs.select("doc_id", _fold(5, 0).alias("held_out"), quality.pooled(F.col("text"), vectors).alias("vector")))
+    labels = read_table(spark, base, "labels").where("quality IS NOT NULL").select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit_quality(pooled.where("NOT held_out").join(labels, "doc_id"))
+    scored = pooled.select("doc_id", "held_out", model.score(F.col("vector")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without its 400-byte strings that also
+    stand elsewhere."""
+    found = remove_repeats(read_table(spark, base, "documents"), span=400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -116,6 +116,11 @@ def verdict(rules: list[Rule], m: Column) -> Column:
     return kept.otherwise(True)
 
 
+def passes(rules: list[Rule], text: Column) -> Column:
+    """:func:`verdict` straight from a text, measuring it once."""
+    return _let(measures(text), lambda m: verdict(rules, m))
+
+
 def _all(rule: Rule, m: Column) -> Column:
     matched = F.lit(True)
     for condition in rule:
