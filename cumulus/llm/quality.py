@@ -19,6 +19,8 @@ from cumulus.llm.words import WORDS_AND_MARKS, hashed_words, mix
 
 #: Vocabulary buckets, and length of a word vector.
 BUCKETS, DIMENSIONS = 1 << 15, 32
+#: Numbers that describe a document.
+FEATURES = DIMENSIONS + 1
 #: Neighbours on each side that describe a word, and entries of a signature.
 REACH, ENTRIES = 2, 2
 
@@ -62,17 +64,22 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
 
 
 def pooled(text: Column, vectors: np.ndarray) -> Column:
-    """The mean vector of a text's words; zeros for an empty or null text."""
+    """The mean vector of a text's words, and how alike neighbouring words are
+    on average, which tells repetition; zeros for an empty or null text."""
 
     @F.arrow_udf("array<float>")
     def of_batch(texts: pa.Array) -> pa.Array:
         means = []
         for bounds, hashes in hashed_words(texts, WORDS_AND_MARKS):
-            sums = np.zeros((len(hashes) + 1, DIMENSIONS))
-            np.cumsum(vectors[_buckets(hashes)], axis=0, out=sums[1:])
+            words = vectors[_buckets(hashes)]
+            sums = np.zeros((len(hashes) + 1, FEATURES))
+            np.cumsum(words, axis=0, out=sums[1:, :DIMENSIONS])
+            alike = np.einsum("ij,ij->i", words[1:], words[:-1])
+            alike[bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(hashes))] - 1] = 0
+            np.cumsum(alike, out=sums[2:, DIMENSIONS])
             means.append((sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(np.diff(bounds), 1)[:, None])
         flat = np.concatenate(means).astype(np.float32).ravel() if means else np.empty(0, np.float32)
-        return pa.FixedSizeListArray.from_arrays(pa.array(flat), DIMENSIONS).cast(pa.list_(pa.float32()))
+        return pa.FixedSizeListArray.from_arrays(pa.array(flat), FEATURES).cast(pa.list_(pa.float32()))
 
     return of_batch(text.cast("binary"))
 
@@ -140,5 +147,5 @@ def fit_quality(examples: DataFrame, sample: int = 20_000) -> QualityModel:
     """Fit on ``examples(doc_id, vector, label)``: all of them, or the
     ``sample`` rows whose ids have the smallest hashes if there are more."""
     chosen = examples.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample).toPandas()
-    features = np.stack(chosen["vector"]).astype(np.float64) if len(chosen) else np.empty((0, DIMENSIONS))
+    features = np.stack(chosen["vector"]).astype(np.float64) if len(chosen) else np.empty((0, FEATURES))
     return QualityModel(features, chosen["label"].to_numpy(np.float64))

@@ -82,6 +82,6 @@ def test_quality_of_unseen_texts(spark):
 
 def test_without_both_labels_the_score_is_their_share(spark):
     none = spark.createDataFrame([], "doc_id long, vector array<float>, label int")
-    assert quality.fit_quality(none).probability(np.zeros((2, quality.DIMENSIONS))).tolist() == [0.5, 0.5]
+    assert quality.fit_quality(none).probability(np.zeros((2, quality.FEATURES))).tolist() == [0.5, 0.5]
     vectors = quality.word_vectors(spark.createDataFrame([], "text string"))
     assert not vectors.any()
