@@ -6,7 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Four dot-separated decimal octets, nothing else.
-IPV4_PATTERN = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
+IPV4_PATTERN = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
+
+# Plain decimal numbers, parted by colons.
+MINUTES_PATTERN = r"^\s*[0-9]+(\.[0-9]+)?\s*(:\s*[0-9]+(\.[0-9]+)?\s*)*\z"
 
 
 def parse_minutes(text: Column | str) -> Column:
@@ -14,12 +17,14 @@ def parse_minutes(text: Column | str) -> Column:
 
     The part before the first ``:`` is minutes and the part after it seconds
     (``MM:SS:00`` reads as ``MM:SS``); text without ``:`` is whole minutes.
-    NULL or unparsable text gives NULL and never fails the job.
+    NULL or unparsable text, such as ``12d`` or ``12:3f``, gives NULL and
+    never fails the job.
     """
     col = F.col(text) if isinstance(text, str) else text
     mins = F.split_part(col, F.lit(":"), F.lit(1)).try_cast("double")
     secs = F.split_part(col, F.lit(":"), F.lit(2)).try_cast("double")
-    return F.when(col.contains(":"), mins + secs / F.lit(60.0)).otherwise(col.try_cast("double"))
+    minutes = F.when(col.contains(":"), mins + secs / F.lit(60.0)).otherwise(mins)
+    return F.when(col.rlike(MINUTES_PATTERN), minutes)
 
 
 def ipv4_to_long(ip: Column | str) -> Column:

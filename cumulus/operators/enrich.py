@@ -7,61 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension side is broadcast only when it is proven to hold at most this
-# many rows; larger ones take a shuffle join, which adaptive execution can
-# still turn into a broadcast or split on skew at run time.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(dim)`` if it holds at most ``row_limit`` rows, else ``dim``.
-
-    The count runs once over the (already projected) dimension, which is the
-    size check that makes the broadcast safe as the data grows.
-    """
-    n = dim.count()
-    return F.broadcast(dim) if n <= row_limit else dim
-
 
 def join_dimension(
     fact: DataFrame,
     dim: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    row_limit: int = BROADCAST_ROW_LIMIT,
     defaults: dict | None = None,
     upper: Sequence[str] = (),
 ) -> DataFrame:
-    """Join a fact to a dimension, broadcasting the dimension when small.
+    """Join a fact to a dimension.
 
     Every dimension row with an equal key pairs with the fact row, so a key
     listed twice pairs twice; NULL keys never match.  ``defaults`` fills
     NULLs per column (also for fact rows a left join leaves unmatched) and
-    ``upper`` upper-cases the named text columns.
+    ``upper`` upper-cases the named text columns.  Whether the dimension is
+    broadcast is left to the planner, which knows its size in bytes.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    cond = None
-    for k in keys:
-        c = F.col(k).isNotNull()
-        cond = c if cond is None else cond & c
-    out = fact.join(bounded_broadcast(dim.where(cond), row_limit), keys, how)
+    out = fact.join(dim.dropna(subset=keys), keys, how)
     for c, value in (defaults or {}).items():
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(value)))
     for c in upper:
         out = out.withColumn(c, F.upper(F.col(c)))
     return out
-
-
-def resolve_distinct(df: DataFrame, col: str, resolver, out: str, return_type: str = "string") -> DataFrame:
-    """Attach ``resolver(values)`` for a column, calling it once per distinct
-    value rather than once per row.
-
-    ``resolver`` takes and returns a pandas Series (it runs as an Arrow-batched
-    pandas UDF); values are deduplicated first, so a value repeated millions
-    of times is resolved once, and the results join back on the value.
-    """
-    from pyspark.sql.functions import pandas_udf
-
-    udf = pandas_udf(resolver, return_type)
-    resolved = df.select(col).where(F.col(col).isNotNull()).distinct().withColumn(out, udf(F.col(col)))
-    return df.join(resolved, col, "left")

@@ -13,14 +13,18 @@ def find_duplicates(df: DataFrame, keys: Sequence[str], count_col: str = "row_co
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)
 
 
-def deduplicate(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One whole input row per key (any one where a key's rows differ).
+def deduplicate(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column] | None = None) -> DataFrame:
+    """One whole input row per key.
 
-    Planned as a hash aggregate of ``first`` values with a map-side partial
-    stage: every column comes from the same row, and a key holding many rows
-    is reduced before the shuffle instead of being sorted in one task.
+    With ``order_by`` it is the row on which those expressions are smallest,
+    compared in turn with NULL first; without it any one where they differ.
+    Rows of a key are reduced in each task before the shuffle.
     """
-    return df.dropDuplicates(list(keys))
+    keys = list(keys)
+    if order_by is None:
+        return df.dropDuplicates(keys)
+    first = F.min_by(F.struct(*df.columns), F.struct(*order_by))
+    return df.groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys]).agg(first.alias("_row")).select("_row.*")
 
 
 def check_contract(

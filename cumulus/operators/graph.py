@@ -46,55 +46,23 @@ def edges(
     )
 
 
-def cooccurrence_pairs(
-    members: DataFrame,
-    context: str,
-    member: str,
-    group: str,
-    measure: str,
-    hot_size: int = 10_000,
-) -> DataFrame:
+def cooccurrence_pairs(members: DataFrame, context: str, member: str, group: str, measure: str) -> DataFrame:
     """Every pair of distinct members sharing a context, aggregated over contexts.
 
-    ``members`` has one row per (context, member).  The higher member id is
-    the subject.  ``same_group`` says whether both sides have equal ``group``
-    values (NULL is not equal).  The pairs are the result itself, so each
-    context contributes all of its pairs once.
-
-    The self-join is an equi-join on (context, salt).  Contexts larger than
-    ``hot_size`` members are split: each subject row goes to one of
-    ``ceil(size / hot_size)`` salts and each object row to all of them, so a
-    huge context's pairs are spread over that many tasks instead of one, and
-    every pair is still produced exactly once.  Ordinary contexts keep a
-    single salt.  The list of hot contexts is bounded by rows / ``hot_size``
-    and is broadcast only after its size is checked.
+    ``members`` has one row per (context, member) and is read twice, so store
+    it first if it is costly or not repeatable.  The higher member id is the
+    subject.  ``same_group`` says whether both sides have equal ``group``
+    values (NULL is not equal).  The pairs are the result itself; the join is
+    on the context alone, which adaptive execution splits when one is large.
     """
-    from cumulus.operators.enrich import bounded_broadcast
-
-    sizes = members.groupBy(context).agg(F.count(F.lit(1)).alias("_size"))
-    hot = sizes.where(F.col("_size") > hot_size).select(
-        context, F.ceil(F.col("_size") / F.lit(hot_size)).cast("int").alias("_salts")
-    )
-    tagged = members.join(bounded_broadcast(hot), context, "left").withColumn(
-        "_salts", F.coalesce(F.col("_salts"), F.lit(1))
-    )
-    a = tagged.select(
-        F.col(context).alias("_ctx"),
-        F.pmod(F.xxhash64(F.col(member)), F.col("_salts")).cast("int").alias("_salt"),
-        F.col(member).alias("_s"), F.col(group).alias("_sg"), F.col(measure).alias("_sm"),
-    )
-    b = tagged.select(
-        F.col(context).alias("_ctx"),
-        F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"),
-        F.col(member).alias("_o"), F.col(group).alias("_og"), F.col(measure).alias("_om"),
-    )
-    pairs = a.join(b, ["_ctx", "_salt"]).where(F.col("_s") > F.col("_o"))
+    side = lambda *names: members.select(*[F.col(c).alias(n) for c, n in zip((context, member, group, measure), names)])
+    pairs = side("_ctx", "_s", "_sg", "_sm").join(side("_ctx", "_o", "_og", "_om"), "_ctx").where("_s > _o")
     same = F.coalesce(F.col("_sg") == F.col("_og"), F.lit(False))
     return pairs.groupBy("_s", "_o", same.alias("same_group")).agg(
         F.count(F.lit(1)).alias("num_contexts"),
         F.sum("_sm").alias("subject_measure"),
         F.sum("_om").alias("object_measure"),
-    ).withColumnRenamed("_s", "subject").withColumnRenamed("_o", "object")
+    ).withColumnsRenamed({"_s": "subject", "_o": "object"})
 
 
 def vertex_counts(vertex_sets: Sequence[DataFrame]) -> DataFrame:

@@ -11,21 +11,16 @@ from pyspark.sql import functions as F
 from cumulus.sources.storage import read_stored
 
 
-def write_clustered(
-    df: DataFrame, path: str, partition_by: str, sort_by: Sequence[str], num_partitions: int | None = None
-) -> DataFrame:
+def write_clustered(df: DataFrame, path: str, partition_by: str, sort_by: Sequence[str]) -> DataFrame:
     """Write partitioned by ``partition_by`` with rows sorted by
     (partition_by, *sort_by) inside every file, so runs of equal values
     compress well.
 
-    Rows are range-partitioned on the sort key rather than hash-partitioned on
-    the partition column, so a busy partition value is split over several
-    tasks; each task sorts only its own rows (no global sort).  Existing
+    Rows are gathered by partition value, and Spark splits values with many
+    rows over several tasks; each task sorts only its own rows.  Existing
     partitions that the data covers are replaced, never appended to.
     """
-    keys = [partition_by, *sort_by]
-    spread = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
-    laid = spread.sortWithinPartitions(*keys)
+    laid = df.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
     (
         laid.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -39,10 +34,12 @@ def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int
     """Save ``df`` as a catalog table hash-bucketed and sorted on ``key``.
 
     Joins and aggregations on ``key`` between tables bucketed the same way
-    then need no shuffle.
+    then need no shuffle.  Rows are dealt to the buckets before the write, so
+    there is one file per bucket however many tasks read the input.
     """
     (
-        df.write.mode("overwrite")
+        df.repartition(buckets, key)
+        .write.mode("overwrite")
         .bucketBy(buckets, key)
         .sortBy(key)
         .option("path", path)

@@ -8,21 +8,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.functions.dates import utc_date
+from cumulus.sources.storage import materialize
 
 
-def top_ties(df: DataFrame, measure: str, by: Sequence[str] = ()) -> DataFrame:
-    """Rows holding the largest ``measure`` (per ``by`` group); ties all kept.
+def leaders(df: DataFrame, measure: str, places: int = 1, by: Sequence[str] = (), place: str | None = None) -> DataFrame:
+    """Rows whose ``measure`` is among the ``places`` largest (per ``by`` group).
 
-    The maxima come from an aggregate with a map-side stage and are joined
-    back on (group, value), so no group is gathered into one task.  Without
-    groups the maximum is a single row, which is broadcast.
+    A row's place is 1 plus the number of rows with a larger value, so ties
+    share a place and are all kept; NULLs take none.  ``place`` names a column
+    for it.  Spark keeps only candidate rows of each task before the shuffle,
+    so a large group doesn't gather in one place.
     """
-    by = list(by)
-    if by:
-        maxes = df.groupBy(*by).agg(F.max(measure).alias("_max"))
-        return df.join(maxes, [*by]).where(F.col(measure) == F.col("_max")).drop("_max")
-    maxes = df.agg(F.max(measure).alias(measure))
-    return df.join(F.broadcast(maxes), [measure]).select(*df.columns)
+    rank = F.rank().over(Window.partitionBy(*by).orderBy(F.col(measure).desc()))
+    found = df.where(F.col(measure).isNotNull()).withColumn("_place", rank).where(F.col("_place") <= places)
+    return found.withColumnRenamed("_place", place) if place else found.drop("_place")
 
 
 def grouping_report(
@@ -58,9 +57,11 @@ def funnel(
     Only hits with some later hit that day count.  Instead of the quadratic
     self-join, each (key, day) gets its last hit time and last goal time from
     one aggregate, joined back on (key, day): a hit counts when it is before
-    the last hit and converts when it is before the last goal hit.
+    the last hit and converts when it is before the last goal hit.  The
+    distinct hits are stored in between, so the log is read once.
     """
-    triples = events.where(F.col(key).isNotNull()).select(key, ts, step).distinct().withColumn("_day", utc_date(ts))
+    triples = events.where(F.col(key).isNotNull()).select(key, ts, step).distinct()
+    triples = materialize(triples.withColumn("_day", utc_date(ts)))
     per_day = triples.groupBy(key, "_day").agg(
         F.max(ts).alias("_last"), F.max(F.when(F.col(step) == goal, F.col(ts))).alias("_last_goal")
     )
@@ -120,3 +121,19 @@ def rolling_metrics(
         (v / F.sum(v).over(whole)).alias("pct_of_total"),
         F.sum(v).over(whole).alias("_total"),
     )
+
+
+def running_totals(daily: DataFrame, keys: Sequence[str], date: str, value: str) -> DataFrame:
+    """``daily`` with ``month_total``, ``running_total`` (up to and including the
+    row's date) and ``overall_total`` of ``value`` per key.
+
+    ``daily`` has one row per key and date, so a window holds a row a day.
+    """
+    whole = Window.partitionBy(*keys)
+    return daily.withColumns(
+        {
+            "month_total": F.sum(value).over(Window.partitionBy(*keys, F.trunc(date, "month"))),
+            "running_total": F.sum(value).over(whole.orderBy(date).rowsBetween(Window.unboundedPreceding, 0)),
+            "overall_total": F.sum(value).over(whole),
+        }
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from cumulus.functions.tiers import QUALITY_DEFAULT, QUALITY_TIERS, tier
 from cumulus.operators.cumulative import GREATEST, cumulate_backfill, cumulate_step
 from cumulus.operators.scd import scd2_backfill, scd2_step
-from cumulus.plans.periodic import load_periods
+from cumulus.plans.periodic import load_periods, stage_by_period
 from cumulus.sources.storage import new_run_dir, read_stored, write_and_read, write_partitions
 from cumulus.sources.tables import read_table
 
@@ -83,10 +83,17 @@ def actors_cumulative_backfill(spark: SparkSession, base: str) -> DataFrame:
     return write_and_read(actors_snapshots(spark, base), f"{run}/actors", "current_year")
 
 
-def actors_cumulative_load(spark: SparkSession, base: str) -> DataFrame:
-    """The actors table loaded one year at a time."""
+def actors_cumulative_load(
+    spark: SparkSession, base: str, first: int = FIRST_YEAR, last: int = LAST_YEAR, target: str | None = None
+) -> DataFrame:
+    """The actors table loaded one year at a time.
+
+    ``target`` names an existing table to load into; only the partitions of
+    the years ``first`` to ``last`` are replaced.
+    """
     run = new_run_dir(spark, "actors_cumulative_load")
-    facts = year_facts(spark, base)
+    facts = year_facts(spark, base).where(F.col("year").between(first, last))
+    facts = stage_by_period(facts, f"{run}/years", "year")
 
     def build(prev: DataFrame, year: int) -> DataFrame:
         return cumulate_step(
@@ -95,7 +102,7 @@ def actors_cumulative_load(spark: SparkSession, base: str) -> DataFrame:
         )
 
     return load_periods(
-        spark, f"{run}/actors", ACTORS_SCHEMA, "current_year", range(FIRST_YEAR, LAST_YEAR + 1), lambda y: y - 1, build
+        spark, target or f"{run}/actors", ACTORS_SCHEMA, "current_year", range(first, last + 1), lambda y: y - 1, build
     )
 
 

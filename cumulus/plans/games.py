@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cumulus.functions.text import parse_minutes
 from cumulus.operators.facts import check_contract, contains_flag, deduplicate, find_duplicates, flag_rates
-from cumulus.operators.reports import grouping_report, top_ties
+from cumulus.operators.reports import grouping_report, leaders
 from cumulus.operators.sequences import best_stretch, longest_streak
 from cumulus.sources.storage import materialize, new_run_dir, write_and_read
 from cumulus.sources.tables import read_table
@@ -133,7 +133,7 @@ def grouping_set_leaders(spark: SparkSession, base: str) -> DataFrame:
     gs = game_details_grouping_sets(spark, base)
     measure = F.when(F.col("aggregation_level") == "team", F.col("games_won")).otherwise(F.col("total_points"))
     ranked = gs.withColumn("_measure", measure.cast("double"))
-    return top_ties(ranked, "_measure", ["aggregation_level"]).drop("_measure")
+    return leaders(ranked, "_measure", by=["aggregation_level"]).drop("_measure")
 
 
 def team_best_90_game_stretch(spark: SparkSession, base: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cumulus.operators.graph import cooccurrence_pairs, edges, json_properties, vertex_counts, vertices
 from cumulus.plans.games import box_scores, games_once
+from cumulus.sources.storage import materialize
 from cumulus.sources.tables import read_table
 
 TEAM_PROPERTIES = ("abbreviation", "nickname", "city", "arena", "year_founded")
@@ -70,7 +71,7 @@ def player_game_edges(spark: SparkSession, base: str) -> DataFrame:
 
 def player_player_edges(spark: SparkSession, base: str) -> DataFrame:
     """Teammate and opponent edges between players sharing a game."""
-    pairs = cooccurrence_pairs(appearances(spark, base), "game_id", "player_id", "team_abbreviation", "pts")
+    pairs = cooccurrence_pairs(materialize(appearances(spark, base)), "game_id", "player_id", "team_abbreviation", "pts")
     etype = F.when(F.col("same_group"), "shares_team").otherwise("plays_against")
     return edges(
         pairs, F.col("subject").cast("string"), "player", F.col("object").cast("string"), "player", etype,

@@ -17,11 +17,14 @@ STORED_TABLES = (
 )
 
 
-def web_events_layout_write(spark: SparkSession, base: str) -> DataFrame:
-    """The event log partitioned by UTC event date, sorted by host in files."""
+def web_events_layout_write(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The event log partitioned by UTC event date, sorted by host in files.
+
+    Dates already in ``target`` are replaced; without one a new table is made.
+    """
     events = read_table(spark, base, "web_events").withColumn("event_date", utc_date("event_time"))
-    run = new_run_dir(spark, "web_events_layout")
-    return write_clustered(events, f"{run}/web_events", "event_date", ["host"])
+    target = target or f"{new_run_dir(spark, 'web_events_layout')}/web_events"
+    return write_clustered(events, target, "event_date", ["host"])
 
 
 def table_file_stats(spark: SparkSession, base: str) -> DataFrame:

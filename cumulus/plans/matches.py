@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from cumulus.operators.facts import deduplicate
 from cumulus.operators.layout import file_stats, write_bucketed
-from cumulus.operators.reports import top_ties
-from cumulus.sources.storage import new_run_dir
+from cumulus.operators.reports import leaders
+from cumulus.sources.storage import materialize, new_run_dir
 from cumulus.sources.tables import read_table
 
 KILLING_SPREE = "Killing Spree"
@@ -43,7 +43,7 @@ def top_kills_per_game_player(spark: SparkSession, base: str) -> DataFrame:
         F.avg(F.col("player_total_kills").cast("double")).alias("avg_kills"),
         F.count("player_total_kills").alias("num_matches"),
     ).where(F.col("num_matches") > 0)
-    return top_ties(per, "avg_kills")
+    return leaders(per, "avg_kills")
 
 
 def top_playlist(spark: SparkSession, base: str) -> DataFrame:
@@ -51,7 +51,7 @@ def top_playlist(spark: SparkSession, base: str) -> DataFrame:
     per = read_table(spark, base, "matches").groupBy("playlist_id").agg(
         F.count_distinct(MATCH_KEY).alias("num_matches")
     )
-    return top_ties(per, "num_matches")
+    return leaders(per, "num_matches")
 
 
 def top_map(spark: SparkSession, base: str) -> DataFrame:
@@ -59,7 +59,7 @@ def top_map(spark: SparkSession, base: str) -> DataFrame:
     per = read_table(spark, base, "matches").groupBy("mapid").agg(
         F.max("map_name").alias("map_name"), F.count_distinct(MATCH_KEY).alias("num_matches")
     )
-    return top_ties(per, "num_matches")
+    return leaders(per, "num_matches")
 
 
 def top_killing_spree_map(spark: SparkSession, base: str) -> DataFrame:
@@ -69,7 +69,7 @@ def top_killing_spree_map(spark: SparkSession, base: str) -> DataFrame:
     per = medals.join(maps, MATCH_KEY).groupBy("mapid").agg(
         F.sum("count").cast("bigint").alias("killing_spree_medals")
     )
-    return top_ties(per, "killing_spree_medals")
+    return leaders(per, "killing_spree_medals")
 
 
 def player_match_facts(md: DataFrame, matches: DataFrame, medals: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def match_layout_compare(spark: SparkSession, base: str) -> DataFrame:
     Every candidate keeps the same partitioning (the match buckets), so only
     the order of rows inside each file differs.
     """
-    facts = match_player_facts_bucketed(spark, base)
+    facts = materialize(match_player_facts_bucketed(spark, base))
     run = new_run_dir(spark, "match_layout_compare")
     written = {}
     for label, order in LAYOUT_CANDIDATES.items():

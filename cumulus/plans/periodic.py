@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable, Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -30,38 +31,39 @@ def load_periods(
     periods: Iterable,
     previous: Callable,
     build: Callable[[DataFrame, object], DataFrame],
-    first=None,
+    since: Callable | None = None,
     resume: bool = False,
 ) -> DataFrame:
     """Run ``build(prev_snapshot, period)`` for each period and store it.
 
     ``previous(p)`` names the period before ``p``, or None when ``p`` starts
-    afresh (a new month, say); the previous snapshot is then empty, as it is
-    for ``first`` (or for the first period when ``first`` is None).
+    afresh (a new month, say).  The previous snapshot is empty only at the
+    beginning of a table, or of the stretch that begins at ``since(p)``: if
+    earlier periods are stored but the previous one is not, the load stops
+    with an error instead of starting history anew.
     With ``resume``, periods already stored are skipped, so a load stopped by
     a failed job continues after the last period it wrote (each period's
     write replaces its partition atomically, so a stored one is complete).
     Returns the whole stored table.
     """
-    periods = list(periods)
-    first = periods[0] if first is None and periods else first
-    done = stored_periods(spark, target, schema, column) if resume else set()
+    done = stored_periods(spark, target, schema, column)
     for p in periods:
-        if p in done:
+        if resume and p in done:
             continue
         before = previous(p)
-        if p == first or before is None:
+        prev = None if before is None else read_partition(spark, target, schema, column, before)
+        if prev is None:
+            earlier = [d for d in done if d < p and (since is None or d >= since(p))]
+            if before is not None and earlier:
+                raise ValueError(f"{target} holds {column}={max(earlier)} but not {before}; load that before {p}")
             prev = empty(spark, schema)
-        else:
-            prev = read_partition(spark, target, schema, column, before)
-        out = build(prev, p).select(*schema.fieldNames())
-        write_partitions(out, target, column)
+        write_partitions(build(prev, p).select(*schema.fieldNames()), target, column)
     return read_stored(spark, target, schema)
 
 
-def stage_by_day(df: DataFrame, path: str, column: str = "date") -> DataFrame:
-    """Store a day-keyed input partitioned by day, so each daily load prunes
-    to its own partition instead of scanning the whole input."""
+def stage_by_period(df: DataFrame, path: str, column: str = "date") -> DataFrame:
+    """Store an input partitioned by period, so each period's load reads its own
+    partition instead of the whole input."""
     write_partitions(df, path, column, cluster=True)
     return read_stored(df.sparkSession, path, df.schema)
 
@@ -69,10 +71,10 @@ def stage_by_day(df: DataFrame, path: str, column: str = "date") -> DataFrame:
 def stored_periods(spark: SparkSession, target: str, schema: StructType, column: str) -> set:
     """Period values already stored in ``target`` (one row per period, so the
     set is bounded by the calendar, not by the data)."""
-    from pyspark.errors import AnalysisException
-
     try:
-        rows = read_stored(spark, target, schema).select(column).distinct().collect()
-    except AnalysisException:
+        rows = read_stored(spark, target, schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return set()
-    return {r[0] for r in rows}
+    return {r[0] for r in rows.select(column).distinct().collect()}

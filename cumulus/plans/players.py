@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from cumulus.functions.tiers import SCORING_DEFAULT, SCORING_TIERS, tier
 from cumulus.operators.cumulative import LATEST, cumulate_backfill, cumulate_step, history_ratio, unnest_history
 from cumulus.operators.scd import scd2_backfill, scd2_step, state_changes
-from cumulus.plans.periodic import load_periods
+from cumulus.plans.periodic import load_periods, stage_by_period
 from cumulus.sources.storage import new_run_dir, read_stored, write_and_read, write_partitions
 from cumulus.sources.tables import read_table
 
@@ -88,10 +88,17 @@ def players_cumulative_backfill(spark: SparkSession, base: str) -> DataFrame:
     return write_and_read(players_snapshots(spark, base), f"{run}/players", "current_season")
 
 
-def players_cumulative_load(spark: SparkSession, base: str) -> DataFrame:
-    """The players table loaded one season at a time."""
+def players_cumulative_load(
+    spark: SparkSession, base: str, first: int = FIRST_SEASON, last: int = LAST_SEASON, target: str | None = None
+) -> DataFrame:
+    """The players table loaded one season at a time.
+
+    ``target`` names an existing table to load into; only the partitions of
+    the seasons ``first`` to ``last`` are replaced.
+    """
     run = new_run_dir(spark, "players_cumulative_load")
-    facts = season_facts(spark, base)
+    facts = season_facts(spark, base).where(F.col("season").between(first, last))
+    facts = stage_by_period(facts, f"{run}/seasons", "season")
 
     def build(prev: DataFrame, season: int) -> DataFrame:
         return cumulate_step(
@@ -101,8 +108,7 @@ def players_cumulative_load(spark: SparkSession, base: str) -> DataFrame:
         )
 
     return load_periods(
-        spark, f"{run}/players", PLAYERS_SCHEMA, "current_season",
-        range(FIRST_SEASON, LAST_SEASON + 1), lambda s: s - 1, build,
+        spark, target or f"{run}/players", PLAYERS_SCHEMA, "current_season", range(first, last + 1), lambda s: s - 1, build
     )
 
 
@@ -164,12 +170,13 @@ def players_state_changes(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def players_scoring_class_scd(spark: SparkSession, base: str) -> DataFrame:
-    """Runs of equal scoring_class per player, overwriting the history table."""
+def players_scoring_class_scd(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Runs of equal scoring_class per player, overwriting the history table
+    ``target`` (a new one by default)."""
     runs = scd2_backfill(
         players_snapshots(spark, base, statics={}), ["player_name"], "current_season", ["scoring_class"], "start_date", "end_date"
     ).select(
         "player_name", "scoring_class", F.col("start_date").cast("bigint"), F.col("end_date").cast("bigint")
     )
-    run = new_run_dir(spark, "players_scoring_class_scd")
-    return write_and_read(runs, f"{run}/players_scoring_class_scd")
+    target = target or f"{new_run_dir(spark, 'players_scoring_class_scd')}/players_scoring_class_scd"
+    return write_and_read(runs, target)

@@ -38,8 +38,8 @@ from cumulus.operators.monthly import (
     sum_array_positions,
     sum_arrays_to_days,
 )
-from cumulus.plans.periodic import day_range, load_periods, stage_by_day
-from cumulus.sources.storage import new_run_dir, read_partition, read_stored, write_and_read, write_partitions
+from cumulus.plans.periodic import day_range, load_periods, stage_by_period, stored_periods
+from cumulus.sources.storage import empty, new_run_dir, read_partition, read_stored, write_and_read, write_partitions
 from cumulus.sources.tables import read_table
 
 # Load window of the event log.
@@ -73,12 +73,11 @@ def user_activity(
 def browser_activity(spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END) -> DataFrame:
     """Distinct (user_id, browser_type, date): each hit takes the browser of
     every devices row with its device_id; a NULL browser is 'unknown'."""
-    hits = _events(spark, base).where(F.col("user_id").isNotNull()).select("user_id", "device_id", "event_time")
+    days = active_days(_events(spark, base), ["user_id", "device_id"], "event_time", start, end)
     dev = read_table(spark, base, "devices").select(
         "device_id", F.coalesce("browser_type", F.lit("unknown")).alias("browser_type")
     ).distinct()
-    paired = join_dimension(hits, dev, "device_id")
-    return active_days(paired, ["user_id", "browser_type"], "event_time", start, end)
+    return join_dimension(days, dev, "device_id").select("user_id", "browser_type", "date").distinct()
 
 
 # ---------------------------------------------------------------- growth
@@ -113,16 +112,15 @@ def users_growth_accounting_load(
     start: _dt.date = START,
     end: _dt.date = END,
     target: str | None = None,
-    first: _dt.date | None = None,
 ) -> DataFrame:
     """The growth-accounting table loaded one day at a time.
 
-    ``target`` names an existing table to load into (a new one by default)
-    and ``first`` its first day; rerunning days of an existing table reads
-    the stored day before ``start`` and replaces only the days it loads.
+    ``target`` names an existing table to load into (a new one by default);
+    rerunning its days reads the stored day before ``start`` and replaces only
+    the days it loads.
     """
     run = new_run_dir(spark, "users_growth_accounting_load")
-    staged = stage_by_day(user_activity(spark, base, start, end), f"{run}/active_users")
+    staged = stage_by_period(user_activity(spark, base, start, end), f"{run}/active_users")
     return load_periods(
         spark,
         target or f"{run}/users_growth_accounting",
@@ -131,7 +129,6 @@ def users_growth_accounting_load(
         day_range(start, end),
         _prev_day,
         lambda prev, d: growth_step(prev, staged.where(F.col("date") == F.lit(d)), "user_id", d),
-        first=first,
     )
 
 
@@ -160,10 +157,9 @@ def _datelist_schema(keys: list[tuple[str, T.DataType]], list_col: str = "dates_
 
 
 def _datelist_load(spark, activity: DataFrame, job: str, keys, list_col: str = "dates_active",
-                   start: _dt.date = START, end: _dt.date = END, target: str | None = None,
-                   first: _dt.date | None = None) -> DataFrame:
+                   start: _dt.date = START, end: _dt.date = END, target: str | None = None) -> DataFrame:
     run = new_run_dir(spark, job)
-    staged = stage_by_day(activity, f"{run}/activity")
+    staged = stage_by_period(activity, f"{run}/activity")
     names = [k for k, _ in keys]
     return load_periods(
         spark,
@@ -173,22 +169,20 @@ def _datelist_load(spark, activity: DataFrame, job: str, keys, list_col: str = "
         day_range(start, end),
         _prev_day,
         lambda prev, d: datelist_step(prev, staged.where(F.col("date") == F.lit(d)), names, d, list_col),
-        first=first,
     )
 
 
 def users_cumulated_load(
     spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END,
-    target: str | None = None, first: _dt.date | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Daily users_cumulated: each user's active dates so far.
 
-    ``target`` and ``first`` load into an existing table (see
-    :func:`users_growth_accounting_load`).
+    ``target`` names an existing table to load into.
     """
     return _datelist_load(
         spark, user_activity(spark, base, start, end), "users_cumulated", [("user_id", T.LongType())],
-        start=start, end=end, target=target, first=first,
+        start=start, end=end, target=target,
     )
 
 
@@ -199,18 +193,18 @@ def host_activity(spark: SparkSession, base: str, start: _dt.date = START, end:
 
 def hosts_cumulated_load(
     spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END,
-    target: str | None = None, first: _dt.date | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Daily hosts_cumulated: each host's active dates so far."""
     return _datelist_load(
         spark, host_activity(spark, base, start, end), "hosts_cumulated", [("host", T.StringType())],
-        "host_activity_datelist", start, end, target, first,
+        "host_activity_datelist", start, end, target,
     )
 
 
 def user_browser_cumulated_load(
     spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END,
-    target: str | None = None, first: _dt.date | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Daily user_devices_cumulated: active dates per user and browser type."""
     return _datelist_load(
@@ -221,7 +215,6 @@ def user_browser_cumulated_load(
         start=start,
         end=end,
         target=target,
-        first=first,
     )
 
 
@@ -279,7 +272,7 @@ HIT_ARRAY_SCHEMA = T.StructType(
 
 def monthly_user_site_hits_load(
     spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END,
-    target: str | None = None, first: _dt.date | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Daily snapshots of each user's month-to-date hit array.
 
@@ -287,7 +280,7 @@ def monthly_user_site_hits_load(
     ``target``.
     """
     run = new_run_dir(spark, "monthly_user_site_hits_load")
-    staged = stage_by_day(user_daily_hits(spark, base, start, end), f"{run}/daily_hits")
+    staged = stage_by_period(user_daily_hits(spark, base, start, end), f"{run}/daily_hits")
     return load_periods(
         spark,
         target or f"{run}/monthly_user_site_hits",
@@ -296,7 +289,7 @@ def monthly_user_site_hits_load(
         day_range(start, end),
         _prev_day_in_month,
         lambda prev, d: hit_array_step(prev, staged.where(F.col("date") == F.lit(d)), "user_id", d),
-        first=first,
+        since=lambda d: d.replace(day=1),
     )
 
 
@@ -333,7 +326,12 @@ def _upsert_month_load(spark, job: str, staged: DataFrame, schema: T.StructType,
     target, staging = target or f"{run}/{job}", f"{run}/staging"
     write_partitions(spark.createDataFrame([], schema), target, "month_start")
     for d in day_range(start, end):
-        current = read_partition(spark, target, schema, "month_start", d.replace(day=1))
+        month = d.replace(day=1)
+        current = read_partition(spark, target, schema, "month_start", month)
+        if current is None:
+            if d == start > month and any(m < month for m in stored_periods(spark, target, schema, "month_start")):
+                raise ValueError(f"{target} holds earlier months but not {month}; load that month from its first day")
+            current = empty(spark, schema)
         today = staged.where(F.col("date") == F.lit(d))
         new = set_day_slots(current, today, keys, d, arrays, element_type).select(*schema.fieldNames())
         new.write.mode("overwrite").parquet(staging)
@@ -347,7 +345,7 @@ def array_metrics_load(
     """Monthly array_metrics of daily site hits, upserted day by day (into
     ``target`` when given, where a rerun day changes nothing)."""
     run = new_run_dir(spark, "array_metrics_input")
-    staged = stage_by_day(
+    staged = stage_by_period(
         user_daily_hits(spark, base, start, end).withColumn("metric_name", F.lit(SITE_HITS)), f"{run}/daily_hits"
     )
     return _upsert_month_load(
@@ -401,7 +399,7 @@ def host_activity_reduced_load(
 ) -> DataFrame:
     """Monthly reduced fact per host with daily hits and unique visitors."""
     run = new_run_dir(spark, "host_activity_input")
-    staged = stage_by_day(host_daily_stats(spark, base, start, end), f"{run}/host_daily")
+    staged = stage_by_period(host_daily_stats(spark, base, start, end), f"{run}/host_daily")
     return _upsert_month_load(
         spark, "host_activity_reduced", staged, HOST_REDUCED_SCHEMA, ["host"],
         {"hit_array": "num_hits", "unique_visitors": "num_visitors"}, "bigint", start, end, target,

@@ -3,6 +3,8 @@ funnels, dashboards, referrer trends and the button-color experiment."""
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,14 +67,21 @@ def _user_device_hits(events: DataFrame) -> DataFrame:
     )
 
 
-def user_device_hits(spark: SparkSession, base: str) -> DataFrame:
-    """Hits and distinct hosts per (user, device), written for reuse.
+def user_device_hits(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Hits and distinct hosts per (user, device), written for reuse (to
+    ``target`` if given).
 
     Rows are first reduced per (user, device, host), so a crawler with a large
     share of hits contributes one row per host to the list.
     """
-    run = new_run_dir(spark, "user_device_hits")
-    return write_and_read(_user_device_hits(_events(spark, base)), f"{run}/user_device_hits")
+    target = target or f"{new_run_dir(spark, 'user_device_hits')}/user_device_hits"
+    return write_and_read(_user_device_hits(_events(spark, base)), target)
+
+
+@functools.cache
+def _stored_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """The user-device table of a session, written when a list first needs it."""
+    return user_device_hits(spark, base)
 
 
 def _lists(pairs: DataFrame, by: str, other: str, max_name: str, list_name: str) -> DataFrame:
@@ -83,24 +92,19 @@ def _lists(pairs: DataFrame, by: str, other: str, max_name: str, list_name: str)
     )
 
 
-def user_device_lists(spark: SparkSession, base: str) -> DataFrame:
-    """Per user: total and largest per-device hits and the devices used."""
-    return _lists(user_device_hits(spark, base), "user_id", "device_id", "max_device_hits", "device_ids")
+def user_device_lists(spark: SparkSession, base: str, pairs: DataFrame | None = None) -> DataFrame:
+    """Per user: total and largest per-device hits and the devices used.
 
-
-def device_user_lists(spark: SparkSession, base: str) -> DataFrame:
-    """Per device: total and largest per-user hits and its users."""
-    return _lists(user_device_hits(spark, base), "device_id", "user_id", "max_user_hits", "user_ids")
+    Reads ``pairs``, a stored result of :func:`user_device_hits`; by default the
+    one that both lists of a session share.
+    """
+    return _lists(pairs or _stored_pairs(spark, base), "user_id", "device_id", "max_device_hits", "device_ids")
 
 
-def user_device_rollups(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The user-device table computed once, and both lists read from it."""
-    pairs = user_device_hits(spark, base)
-    return (
-        pairs,
-        _lists(pairs, "user_id", "device_id", "max_device_hits", "device_ids"),
-        _lists(pairs, "device_id", "user_id", "max_user_hits", "user_ids"),
-    )
+def device_user_lists(spark: SparkSession, base: str, pairs: DataFrame | None = None) -> DataFrame:
+    """Per device: total and largest per-user hits and its users, from the same
+    table as :func:`user_device_lists`."""
+    return _lists(pairs or _stored_pairs(spark, base), "device_id", "user_id", "max_user_hits", "user_ids")
 
 
 def signup_funnel(spark: SparkSession, base: str) -> DataFrame:
@@ -110,14 +114,14 @@ def signup_funnel(spark: SparkSession, base: str) -> DataFrame:
 
 def device_hits_dashboard(spark: SparkSession, base: str) -> DataFrame:
     """Hits by browser, device and OS together and each alone, written."""
-    hits = _events(spark, base).select("device_id")
+    hits = _events(spark, base).groupBy("device_id").agg(F.count("*").alias("hits"))
     dev = _devices(spark, base).select(
         "device_id", *[F.coalesce(c, F.lit(UNKNOWN)).alias(c) for c in ("browser_type", "device_type", "os_type")]
     )
     paired = join_dimension(hits, dev, "device_id")
     rep = grouping_report(
         paired, DASHBOARD_LEVELS, ["os_type", "device_type", "browser_type"],
-        [F.count(F.lit(1)).alias("number_of_hits")],
+        [F.sum("hits").alias("number_of_hits")],
     )
     out = rep.select(
         "aggregation_level",

@@ -12,7 +12,9 @@ import datetime as _dt
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -52,27 +54,19 @@ def write_partitions(
 
     Dynamic partition overwrite makes a rerun of one period replace that
     period's partition and leave the others untouched.  With ``cluster``
-    (for writes spanning many partitions) rows are first range-partitioned
-    on the partition columns and then the remaining columns, so each task
-    writes files for few partitions and a partition holding a large share of
-    rows is split over several tasks instead of one.
+    (for writes spanning many partitions) rows are first gathered by partition
+    value, so each task writes files for few partitions; Spark splits values
+    with many rows over several tasks.
     """
     cols = [] if not partition_by else ([partition_by] if isinstance(partition_by, str) else list(partition_by))
     if cols and cluster:
-        rest = [c for c in df.columns if c not in cols and _orderable(df.schema[c].dataType)]
-        df = df.repartitionByRange(*cols, *rest).sortWithinPartitions(*cols)
+        df = df.hint("rebalance", *cols)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if cols:
         writer = writer.partitionBy(*cols)
     writer.parquet(path)
 
 
-def _orderable(data_type) -> bool:
-    from pyspark.sql.types import ArrayType, MapType, StructType
-
-    return not isinstance(data_type, (ArrayType, MapType, StructType))
-
-
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a written table back with its declared schema and column order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
@@ -87,23 +81,19 @@ def write_and_read(
     return read_stored(df.sparkSession, path, schema)
 
 
-def read_partition(
-    spark: SparkSession, path: str, schema: StructType, column: str, value
-) -> DataFrame:
-    """The rows of one stored partition.
+def read_partition(spark: SparkSession, path: str, schema: StructType, column: str, value) -> DataFrame | None:
+    """The rows of one stored partition, or None if there is no such partition.
 
     Only that partition's folder is listed, so the cost does not grow with
-    the number of stored periods.  A period with no rows has no folder; its
-    partition is then empty.
+    the number of stored periods.
     """
-    from pyspark.errors import AnalysisException
-    from pyspark.sql import functions as F
-
     data = StructType([f for f in schema.fields if f.name != column])
     try:
         rows = spark.read.schema(data).parquet(f"{path}/{column}={value}")
-    except AnalysisException:
-        return empty(spark, schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
     return rows.withColumn(column, F.lit(value).cast(schema[column].dataType)).select(*schema.fieldNames())
 
 

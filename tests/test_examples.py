@@ -4,7 +4,6 @@ definitions single out."""
 import datetime as dt
 
 from pyspark.sql import functions as F
-from pyspark.testing import assertDataFrameEqual
 
 from cumulus.functions.text import parse_minutes
 from cumulus.functions.tiers import SCORING_DEFAULT, SCORING_TIERS, tier
@@ -22,18 +21,12 @@ D = dt.date
 
 
 def test_scd_runs_extend_change_and_single_period(spark):
-    src = spark.createDataFrame(
-        [("Michael Jordan", 2001, "Good"), ("Michael Jordan", 2002, "Good"),
-         ("Michael Jordan", 2003, "Bad"), ("Someone Else", 2003, "Bad")],
-        "player_name string, current_season bigint, scoring_class string",
-    )
-    out = scd2_backfill(src, ["player_name"], "current_season", ["scoring_class"], "start_date", "end_date")
-    expected = spark.createDataFrame(
-        [("Michael Jordan", "Good", 2001, 2002), ("Michael Jordan", "Bad", 2003, 2003),
-         ("Someone Else", "Bad", 2003, 2003)],
-        "player_name string, scoring_class string, start_date bigint, end_date bigint",
-    )
-    assertDataFrameEqual(out.select("player_name", "scoring_class", "start_date", "end_date"), expected)
+    levels = {"ana": "xxyyy", "bo": "y"}
+    rows = [(name, 10 + i, level) for name, seen in levels.items() for i, level in enumerate(seen)]
+    src = spark.createDataFrame(rows, "name string, period int, level string")
+    out = scd2_backfill(src, ["name"], "period", ["level"], "since", "until")
+    got = {(r.name, r.since, r.until, r.level) for r in out.selectExpr("name AS name", "since", "until", "level").collect()}
+    assert got == {("ana", 10, 11, "x"), ("ana", 12, 14, "y"), ("bo", 10, 10, "y")}
 
 
 def test_scd_nulls_compare_equal_and_a_b_a_gives_three_runs(spark):
@@ -60,37 +53,20 @@ def test_scd_step_keeps_absent_key_and_opens_new(spark):
 
 
 def test_positional_sums_treat_missing_slots_as_zero(spark):
-    src = spark.createDataFrame(
-        [("2023-03-01", [0, 1, 3], "2023-03-01"), ("2023-03-01", [1, 2, 3], "2023-03-01"),
-         ("2023-04-01", [], "2023-03-01"), ("2023-04-01", [], ""), ("2023-05-01", [7, 7, 7], "")],
-        "month_start string, hit_array array<bigint>, date_partition string",
-    )
-    out = sum_array_positions(
-        src.where(F.col("date_partition") == "2023-03-01"), ["month_start"], "hit_array",
-        {"num_hits_first_day": 0, "num_hits_second_day": 1, "num_hits_third_day": 2},
-    )
-    expected = spark.createDataFrame(
-        [("2023-03-01", 1, 3, 6), ("2023-04-01", 0, 0, 0)],
-        "month_start string, num_hits_first_day bigint, num_hits_second_day bigint, num_hits_third_day bigint",
-    )
-    assertDataFrameEqual(out, expected)
+    src = spark.createDataFrame([("a", [5]), ("a", [None, 2, 4]), ("a", [1, 1]), ("b", []), ("c", None)], "k string, hits array<bigint>")
+    out = sum_array_positions(src, ["k"], "hits", {"one": 0, "three": 2})
+    assert {tuple(r) for r in out.select("k", "one", "three").collect()} == {("a", 6, 4), ("b", 0, 0), ("c", 0, 0)}
 
 
-def test_team_vertex_keeps_latest_load(spark, scratch, monkeypatch):
+def test_team_vertex_keeps_latest_load(spark, scratch):
     from cumulus.plans import graph
 
-    teams = spark.createDataFrame(
-        [(1, "GSW", "Warriors", "San Francisco", "Oak Arena", 1900, dt.datetime(2020, 1, 1)),
-         (1, "GSW", "Warriors", "San Francisco", "Civic Arena", 1900, dt.datetime(2021, 1, 1))],
-        "team_id bigint, abbreviation string, nickname string, city string, arena string, year_founded int, updated_at timestamp",
-    )
-    teams.write.parquet(f"{scratch}/teams.parquet")
-    out = graph.team_vertices(spark, scratch).collect()
-    assert len(out) == 1
-    assert out[0].identifier == 1 and out[0].type == "team"
-    assert out[0].properties == {
-        "abbreviation": "GSW", "nickname": "Warriors", "city": "San Francisco", "arena": "Civic Arena", "year_founded": "1900"
-    }
+    loads = [(7, "AB", "Larks", "Eastport", arena, 1950 + i, dt.datetime(2020, 1, day)) for i, (arena, day) in enumerate([("Old Hall", 3), ("New Hall", 9), ("First Hall", 1)])]
+    schema = "team_id bigint, abbreviation string, nickname string, city string, arena string, year_founded int, updated_at timestamp"
+    spark.createDataFrame(loads, schema).write.parquet(f"{scratch}/teams.parquet")
+    (vertex,) = graph.team_vertices(spark, scratch).collect()
+    assert (vertex.identifier, vertex.type) == (7, "team")
+    assert (vertex.properties["arena"], vertex.properties["year_founded"]) == ("New Hall", "1951")
 
 
 def test_scoring_tiers_are_strict(spark):
@@ -246,14 +222,14 @@ def test_decode_sets_aside_bad_messages(spark):
     ]
 
 
-def test_hot_contexts_are_split_without_losing_or_repeating_pairs(spark):
+def test_pairs_of_a_context_are_complete(spark):
     import itertools
     import random
 
     rnd = random.Random(7)
     rows = [(g, p, rnd.choice("AB"), float(rnd.randint(0, 9))) for g in range(4) for p in range(g * 3, g * 3 + 12 + 20 * (g == 0))]
     df = spark.createDataFrame(rows, "game_id int, player_id int, team string, pts double")
-    salted = cooccurrence_pairs(df, "game_id", "player_id", "team", "pts", hot_size=5)
+    salted = cooccurrence_pairs(df, "game_id", "player_id", "team", "pts")
     brute = {}
     for g, members in itertools.groupby(sorted(rows), key=lambda r: r[0]):
         members = list(members)
@@ -289,18 +265,6 @@ def test_datelist_maps_merge_per_key(spark):
     assert merged == {"x": [D(2023, 1, 1), D(2023, 1, 2)], "y": [D(2023, 1, 3)]}
 
 
-def test_resolver_runs_once_per_distinct_value(spark):
-    from cumulus.operators.enrich import resolve_distinct
-
-    df = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "v string")
-
-    def upper(s):
-        return s.str.upper()
-
-    got = sorted((r.v or "", r.u or "") for r in resolve_distinct(df, "v", upper, "u").collect())
-    assert got == [("", ""), ("a", "A"), ("a", "A"), ("b", "B")]
-
-
 def test_bitmap_without_today_uses_the_day_before_as_top_bit(spark):
     from cumulus.functions.bits import datelist_bits
 
@@ -329,3 +293,41 @@ def test_dimension_join_defaults_and_upper_cases(spark):
     dim = spark.createDataFrame([(1, "chrome")], "device_id int, browser_type string")
     out = join_dimension(fact, dim, "device_id", "left", defaults={"browser_type": "unknown"}, upper=["browser_type"])
     assert sorted((r.url, r.browser_type) for r in out.collect()) == [("/a", "CHROME"), ("/b", "UNKNOWN"), ("/c", "UNKNOWN")]
+
+
+def test_messages_must_hold_one_json_object_and_nothing_else(spark):
+    good = '{"host": "h", "event_time": "2023-03-10T12:34:56.789Z"}'
+    # Made-up damage around a valid message.
+    bad = [good + " garbage", good + good, good + "," + good, "{'host': 'h'}", "[]", "null", "", "[" + good + "]", good[:-1]]
+    rows = [(0, i, p) for i, p in enumerate([good, f" {good}\n", *bad])]
+    raw = spark.createDataFrame(rows, "topic_partition int, record_offset bigint, payload string")
+    got = {r.record_offset: r.reason for r in decode_hits(raw.withColumn("received_at", F.current_timestamp())).collect()}
+    assert [i for i, reason in got.items() if reason is None] == [0, 1]
+    assert {got[i] for i in range(2, len(rows))} == {"not_json_object"}
+
+
+def test_only_plain_numbers_count_as_minutes_and_addresses(spark):
+    from cumulus.functions.text import ipv4_to_long
+
+    texts = ["12:30", "12", "12:30:00", "NaN", "12d", "12:3f", "", ":30", "12:", None, "12.0:30"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.m for r in df.select("i", parse_minutes("t").alias("m")).orderBy("i").collect()]
+    assert got == [12.5, 12.0, 12.5, None, None, None, None, None, None, None, 12.5]
+    ips = spark.createDataFrame([("1.2.3.4",), ("1.2.3.4\n",), ("1.2.3.256",)], "ip string")
+    assert [r.n for r in ips.select(ipv4_to_long("ip").alias("n")).collect()] == [16909060, None, None]
+
+
+def test_leaders_keep_ties_and_skip_places(spark):
+    from cumulus.operators.reports import leaders
+
+    df = spark.createDataFrame([("a", 5, "x"), ("a", 5, "x"), ("a", 5, "y"), ("a", 3, "z"), ("a", None, "n"), ("b", 1, "w")], "g string, v int, name string")
+    top = sorted((r.name, r.place) for r in leaders(df, "v", 3, by=["g"], place="place").collect())
+    assert top == [("w", 1), ("x", 1), ("x", 1), ("y", 1)]
+    assert len(leaders(df, "v").collect()) == 3 and len(leaders(df, "v", 4).collect()) == 4
+
+
+def test_deduplication_keeps_the_first_row_in_a_stated_order(spark):
+    from cumulus.operators.facts import deduplicate
+
+    df = spark.createDataFrame([(1, 5, "late"), (1, 2, "b"), (1, 2, "a"), (None, 1, "n"), (None, 0, "m")], "k int, t int, v string")
+    assert {tuple(r) for r in deduplicate(df, ["k"], [F.col("t"), F.col("v")]).collect()} == {(1, 2, "a"), (None, 0, "m")}

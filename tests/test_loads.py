@@ -2,7 +2,9 @@
 and rerunning a period changes nothing."""
 
 import datetime as dt
+import glob
 
+import pytest
 from pyspark.sql import functions as F
 
 from cumulus.operators.datelists import datelist_backfill
@@ -10,6 +12,7 @@ from cumulus.operators.monthly import hit_array_snapshot, month_arrays
 from cumulus.plans import actors, players
 from cumulus.plans import web_activity as W
 from cumulus.plans.periodic import day_range
+from cumulus.sources.storage import write_and_read
 
 # A short window across a month boundary keeps the loops quick.
 START, END = dt.date(2023, 1, 29), dt.date(2023, 2, 3)
@@ -81,7 +84,7 @@ def test_rerunning_a_day_replaces_only_its_partition(spark, tiny):
 
     first = load_periods(spark, f"{run}/t", schema, "date", day_range(START, END), W._prev_day, build)
     before = sorted(map(tuple, first.collect()))
-    again = load_periods(spark, f"{run}/t", schema, "date", [END - dt.timedelta(days=1)], W._prev_day, build, first=START)
+    again = load_periods(spark, f"{run}/t", schema, "date", [END - dt.timedelta(days=1)], W._prev_day, build)
     assert sorted(map(tuple, again.collect())) == before
 
 
@@ -141,7 +144,7 @@ def test_rerunning_a_day_through_the_job_changes_nothing(spark, tiny):
     full = W.users_growth_accounting_load(spark, tiny, START, END, target=target)
     before = sorted(map(tuple, full.collect()))
     day = START + dt.timedelta(days=3)
-    again = W.users_growth_accounting_load(spark, tiny, day, day, target=target, first=START)
+    again = W.users_growth_accounting_load(spark, tiny, day, day, target=target)
     assert sorted(map(tuple, again.collect())) == before
 
 
@@ -154,3 +157,59 @@ def test_rerunning_an_upsert_day_changes_nothing(spark, tiny):
     day = START + dt.timedelta(days=4)
     again = W.array_metrics_load(spark, tiny, day, day, target=target)
     assert sorted(map(tuple, again.collect())) == before
+
+
+def test_a_gap_before_a_day_stops_the_load(spark, tiny, scratch):
+    day = lambda n: START + dt.timedelta(days=n)
+    for load in (W.users_growth_accounting_load, W.users_cumulated_load):
+        target = f"{scratch}/{load.__name__}"
+        load(spark, tiny, START, day(1), target=target)
+        with pytest.raises(ValueError, match="load that"):
+            load(spark, tiny, day(3), day(3), target=target)
+    target = f"{scratch}/monthly"
+    W.monthly_user_site_hits_load(spark, tiny, dt.date(2023, 1, 1), dt.date(2023, 1, 1), target=target)
+    W.monthly_user_site_hits_load(spark, tiny, dt.date(2023, 2, 1), dt.date(2023, 2, 1), target=target)
+    with pytest.raises(ValueError, match="load that"):
+        W.monthly_user_site_hits_load(spark, tiny, dt.date(2023, 2, 3), dt.date(2023, 2, 3), target=target)
+
+
+def test_rerun_seasons_years_and_histories_replace_themselves(spark, tiny, scratch):
+    for load, last in ((players.players_cumulative_load, 1999), (actors.actors_cumulative_load, 1973)):
+        target = f"{scratch}/{load.__name__}"
+        first = last - 3
+        before = sorted(map(str, load(spark, tiny, first, last, target=target).collect()))
+        assert sorted(map(str, load(spark, tiny, last - 1, last - 1, target=target).collect())) == before
+    target = f"{scratch}/classes"
+    before = players.players_scoring_class_scd(spark, tiny, target).count()
+    assert players.players_scoring_class_scd(spark, tiny, target).count() == before
+
+
+def test_busy_partition_values_are_written_by_several_tasks(spark, scratch):
+    from cumulus.operators.layout import write_bucketed, write_clustered
+
+    rows = spark.range(0, 60_000, 1, 12).selectExpr("id", "if(id % 10 = 0, 'b', 'a') AS day", "sha2(string(id), 256) AS host")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "256k")
+    try:
+        for _ in range(2):
+            assert write_clustered(rows, f"{scratch}/days", "day", ["host"]).count() == 60_000
+    finally:
+        spark.conf.unset(size)
+    assert len(glob.glob(f"{scratch}/days/day=a/*.parquet")) > 1
+    for path in glob.glob(f"{scratch}/days/day=a/*.parquet"):
+        hosts = [r.host for r in spark.read.parquet(path).collect()]
+        assert hosts == sorted(hosts)
+    write_bucketed(rows, "buckets_of_ids", f"{scratch}/buckets", "id", 16)
+    assert len(glob.glob(f"{scratch}/buckets/*.parquet")) == 16
+
+
+def test_device_lists_share_one_stored_table(spark, tiny, monkeypatch):
+    from cumulus.plans import web_analytics as A
+
+    A._stored_pairs.cache_clear()
+    written = []
+    monkeypatch.setattr(A, "write_and_read", lambda df, path: written.append(path) or write_and_read(df, path))
+    A.user_device_lists(spark, tiny).count()
+    A.device_user_lists(spark, tiny).count()
+    assert len(written) == 1
+    A._stored_pairs.cache_clear()
