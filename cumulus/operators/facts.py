@@ -92,9 +92,13 @@ def contains_flag(col: str, token: str) -> Column:
     return F.coalesce(F.col(col).contains(token), F.lit(False))
 
 
-def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str], update_cols: Sequence[str]) -> DataFrame:
+def upsert(
+    target: DataFrame, updates: DataFrame, keys: Sequence[str], update_cols: Sequence[str], newest: Sequence[str] = ()
+) -> DataFrame:
     """Insert rows with new keys; for existing keys overwrite only
-    ``update_cols`` and keep the target's other columns.
+    ``update_cols`` and keep the target's other columns.  With ``newest``, an
+    existing row is overwritten only if the update is larger in those columns,
+    compared in turn, so older updates that arrive again change nothing.
 
     A full outer join on the keys with presence flags; the caller writes the
     result to a staging location before replacing the stored rows, since a
@@ -105,10 +109,14 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str], update_co
     t = target.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in others], F.lit(True).alias("_in_t"))
     u = updates.select(*keys, *[F.col(c).alias(f"_u_{c}") for c in updates.columns if c not in keys], F.lit(True).alias("_in_u"))
     j = t.join(u, keys, "full")
+    side = lambda s: F.struct(*[F.col(f"_{s}_{c}").alias(c) for c in newest])
+    changed = F.col("_in_u").isNotNull()
+    if newest:
+        changed = changed & (F.col("_in_t").isNull() | (side("u") > side("t")))
     out = []
     for c in others:
         if c in update_cols:
-            out.append(F.when(F.col("_in_u").isNotNull(), F.col(f"_u_{c}")).otherwise(F.col(f"_t_{c}")).alias(c))
+            out.append(F.when(changed, F.col(f"_u_{c}")).otherwise(F.col(f"_t_{c}")).alias(c))
         elif c in updates.columns:
             out.append(F.when(F.col("_in_t").isNotNull(), F.col(f"_t_{c}")).otherwise(F.col(f"_u_{c}")).alias(c))
         else:

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from cumulus.functions.tiers import SCORING_DEFAULT, SCORING_TIERS, tier
 from cumulus.operators.cumulative import LATEST, cumulate_backfill, cumulate_step, history_ratio, unnest_history
+from cumulus.operators.reports import leaders
 from cumulus.operators.scd import scd2_backfill, scd2_step, state_changes
 from cumulus.plans.periodic import load_periods, stage_by_period
 from cumulus.sources.storage import new_run_dir, read_stored, write_and_read, write_partitions
@@ -180,3 +181,13 @@ def players_scoring_class_scd(spark: SparkSession, base: str, target: str | None
     )
     target = target or f"{new_run_dir(spark, 'players_scoring_class_scd')}/players_scoring_class_scd"
     return write_and_read(runs, target)
+
+
+def season_stat_leaders(spark: SparkSession, base: str) -> DataFrame:
+    """The ten leading players of every season in points, rebounds and assists;
+    players level with the tenth are listed too."""
+    seasons = read_table(spark, base, "player_seasons")
+    stats = F.array(*[F.struct(F.lit(c).alias("statistic"), F.col(c).alias("value")) for c in ("pts", "reb", "ast")])
+    values = seasons.select("season", "player_name", F.explode(stats).alias("s")).select("season", "s.statistic", "player_name", "s.value")
+    found = leaders(values.where(~F.isnan("value")), "value", 10, by=["season", "statistic"], place="place")
+    return found.select("season", "statistic", "player_name", "place", "value")

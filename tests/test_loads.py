@@ -213,3 +213,15 @@ def test_device_lists_share_one_stored_table(spark, tiny, monkeypatch):
     A.device_user_lists(spark, tiny).count()
     assert len(written) == 1
     A._stored_pairs.cache_clear()
+
+
+def test_touchpoints_upserted_by_day_equal_one_pass(spark, tiny, scratch):
+    from cumulus.plans import acquisition as Q
+
+    target = f"{scratch}/touchpoints"
+    Q.user_touchpoints_load(spark, tiny, START, START + dt.timedelta(days=2), target=target)
+    full = Q.user_touchpoints_load(spark, tiny, START + dt.timedelta(days=3), END, target=target)
+    same(full, Q.user_touchpoints(spark, tiny, START, END))
+    before = sorted(map(str, full.collect()))
+    day = START + dt.timedelta(days=1)
+    assert sorted(map(str, Q.user_touchpoints_load(spark, tiny, day, day, target=target).collect())) == before
