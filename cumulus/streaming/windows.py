@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -32,6 +32,17 @@ def sessionize(df: DataFrame, ts: str, keys: Sequence[str], gap: str = "5 minute
     )
 
 
+def merge_sessions(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a key's sessions that overlap or touch, adding up their rows."""
+    ordered = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("session_start") > reached, F.lit(True)).cast("int")
+    numbered = sessions.withColumn("_opens", opens).withColumn("_n", F.sum("_opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "_n").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("num_events").alias("num_events")
+    ).drop("_n")
+
+
 def session_stats(sessions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Session count and mean events per session per group."""
     return sessions.groupBy(*by).agg(
