@@ -17,13 +17,13 @@ from cumulus.llm.contamination import contaminated, contamination
 from cumulus.llm.mixing import mix
 from cumulus.llm.packing import pack_shards, word_count
 from cumulus.llm.simhash import near_duplicates
-from cumulus.sources.storage import new_run_dir, write_and_read
+from cumulus.sources.storage import materialize, new_run_dir, write_and_read
 from cumulus.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that neither the base rules nor the learned ones reject."""
-    measured = docs.select("doc_id", rules.measures(F.col("text")).alias("m"))
+    measured = materialize(docs.select("doc_id", rules.measures(F.col("text")).alias("m")))
     learned = rules.learn_rules(rules.training_rows(measured, read_table(spark, sf_dir, "labels")))
     return docs.where(rules.passes(learned, F.col("text")))
 

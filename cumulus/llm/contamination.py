@@ -14,14 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cumulus.llm.filters import key_bits, may_hold
 from cumulus.llm.words import grams, hashed_words
 from cumulus.sources.storage import materialize
 
 #: Words in a fingerprinted gram.
 GRAM = 5
-#: Bits of the filter that spares documents' fingerprints no item can have.
-#: Its size is the same for any benchmark; a fuller filter only spares less.
-FILTER_BITS = 1 << 23
 
 _HIT = "struct<n_words:long,passages:array<struct<span:int,print:long,start:int,passage:long>>>"
 
@@ -80,8 +78,7 @@ def _passages(bounds: np.ndarray, hashes: np.ndarray, span: int, allowed: np.nda
     prints, whole = grams(hashes, size), grams(hashes, span)
     at = winnow(prints, width)
     if allowed is not None:
-        bit = prints[at] % np.uint64(FILTER_BITS)
-        at = at[(allowed[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+        at = at[may_hold(allowed, prints[at])]
     starts = (at[:, None] - np.arange(width)).ravel()
     at = np.repeat(at, width)
     text = np.searchsorted(bounds, at, "right") - 1
@@ -107,7 +104,7 @@ def contamination(
     tests = materialize(tests.select("item", "p.span", "p.print", "p.passage").distinct())
     spans = sorted(r.span for r in tests.select("span").distinct().collect())
 
-    scanned = docs.select(id_col, passages(docs[text_col], spans, _filter(tests)).alias("p"))
+    scanned = docs.select(id_col, passages(docs[text_col], spans, key_bits(tests, "print")).alias("p"))
     scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
     near = scanned.select("row", F.explode("p.passages").alias("p")).select("row", "p.*")
     hits = near.join(tests, ["span", "print", "passage"])
@@ -133,12 +130,3 @@ def _covered(runs: str) -> Column:
 
     return F.aggregate(runs, F.struct(F.lit(0).alias("words"), F.lit(0).alias("end")), add, lambda done: done["words"])
 
-
-def _filter(tests: DataFrame) -> np.ndarray:
-    """Which of :data:`FILTER_BITS` bits the benchmark's fingerprints set."""
-    bit = F.col("print").bitwiseAND(FILTER_BITS - 1) + 1
-    parts = tests.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    packed = np.zeros(FILTER_BITS // 8, np.uint8)
-    for part, bits in parts.collect():
-        packed[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
-    return packed

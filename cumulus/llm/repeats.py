@@ -19,11 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cumulus.llm.filters import key_bits, split_rows
 from cumulus.llm.words import byte_sums, mix
-from cumulus.sources.storage import materialize
+from cumulus.sources.storage import materialize, new_run_dir, write_and_read
 
 #: Bytes that the rolling hash covers, and starts looked at together.
 GRAM, BLOCK = 16, 1 << 20
+#: Phrases compared at a time.
+PART = 1 << 14
 
 _PHRASES = "text long, first int, last int, tail long, phrase long"
 
@@ -100,29 +103,79 @@ def phrases(texts: DataFrame, span: int) -> DataFrame:
     return texts.mapInArrow(read, _PHRASES)
 
 
-def _compare_starts(texts: DataFrame, unsure: DataFrame, span: int) -> DataFrame:
-    """Starts ``(text, first, last)`` of strings in ``unsure`` phrases that
-    also stand in another phrase with the same tail."""
-    lists = unsure.groupBy("text").agg(F.collect_list(F.struct("first", "last", "tail", "phrase")).alias("phrases"))
+def _phrase_texts(texts: DataFrame, wanted: DataFrame, span: int) -> DataFrame:
+    """``wanted(text, first, last, tail, n)`` with the bytes each phrase covers."""
+    lists = materialize(wanted.groupBy("text").agg(F.collect_list(F.struct("first", "last", "tail", "n")).alias("phrases")))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, body, found in zip(*batch.columns):
-                data = np.frombuffer(body.as_buffer() or b"", np.uint8)
-                first, last, tail, phrase = (found.values.field(i).to_numpy() for i in range(4))
+                data = body.as_py()
+                first, last, tail, n = (found.values.field(i) for i in range(4))
                 for at in range(0, len(first), 4096):
-                    part = slice(at, at + 4096)
-                    low, high = int(first[part].min()), int(last[part].max()) + span
-                    size = (last - first + 1)[part]
-                    start = np.repeat(first[part] - np.append(0, np.cumsum(size)[:-1]), size) + np.arange(size.sum())
-                    string = byte_sums(data[low:high])(start - low, start - low + span)
-                    columns = [np.full(len(start), text.as_py()), start.astype(np.int32), np.repeat(tail[part], size), np.repeat(phrase[part], size), string.view(np.int64)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["text", "start", "tail", "phrase", "string"])
+                    part = [c.slice(at, 4096) for c in (first, last, tail, n)]
+                    covered = [data[i : j + span] for i, j in zip(part[0].to_pylist(), part[1].to_pylist())]
+                    yield pa.RecordBatch.from_arrays([part[2], pa.array([text.as_py()] * len(covered)), part[0], part[3], pa.array(covered)], ["tail", "text", "first", "n", "body"])
+
+    held = split_rows(texts, key_bits(lists, "text"), present=True)
+    return held.join(lists, "text").select("text", "body", "phrases").mapInArrow(cut, "tail long, text long, first int, n long, body binary")
+
 
-    strings = texts.join(lists, "text").select("text", "body", "phrases").mapInArrow(read, "text long, start int, tail long, phrase long, string long")
-    strings = materialize(strings)
-    again = strings.groupBy("tail", "string").agg(F.min("phrase").alias("low"), F.max("phrase").alias("high")).where("low != high")
-    return strings.join(again, ["tail", "string"], "left_semi").select("text", F.col("start").alias("first"), F.col("start").alias("last"))
+def _compare_phrases(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
+    """Repeated starts among phrases sorted by tail.
+
+    Equal strings have equal tails, so groups of one tail are settled here,
+    many at a time.  Of a group too large to be held at once, each part also
+    gives every string it has, to be compared with the other parts: ``string``
+    is set, and ``text`` is null where nothing depends on the answer.
+    """
+    held: list[pa.RecordBatch] = []
+    size, opened = 0, None
+    for batch in batches:
+        at = 0
+        tails = batch.column(0).to_numpy(zero_copy_only=False)
+        cuts = [*(np.flatnonzero(np.diff(tails)) + 1).tolist(), len(tails)]
+        for cut in cuts:
+            while at < cut:
+                piece = batch.slice(at, min(cut - at, PART))
+                if size + len(piece) > PART:
+                    # A group that goes on is compared with its other parts.
+                    goes_on = int(piece.column(0)[0].as_py()) if piece.column(0)[0].as_py() == held[-1].column(0)[-1].as_py() else None
+                    yield _repeated_in(held, span, {opened, goes_on} - {None})
+                    held, size, opened = [], 0, goes_on
+                held.append(piece)
+                size += len(piece)
+                at += len(piece)
+    if held:
+        yield _repeated_in(held, span, {opened} - {None})
+
+
+def _repeated_in(parts: list[pa.RecordBatch], span: int, open_tails: set[int]) -> pa.RecordBatch:
+    table = pa.Table.from_batches(parts).combine_chunks()
+    tail, text, first, n = (table.column(i).to_numpy() for i in range(4))
+    bodies = table.column(4).chunk(0)
+    lengths = np.array([len(b) for b in bodies.to_pylist()])
+    starts = lengths - span + 1
+    phrase = np.repeat(np.arange(len(tail)), starts)
+    within = np.arange(len(phrase)) - np.repeat(np.cumsum(starts) - starts, starts)
+    at = within + np.repeat(np.cumsum(lengths) - lengths, starts)
+    string = byte_sums(np.frombuffer(b"".join(bodies.to_pylist()), np.uint8))(at, at + span)
+    _, chosen, group, counts = np.unique(string, return_index=True, return_inverse=True, return_counts=True)
+    start, single = first[phrase] + within, n[phrase] == 1
+    again = np.flatnonzero((counts[group] > 1) & single)
+    # Neighbouring starts of a phrase make one range.
+    breaks = np.ones(len(again) + 1, bool)
+    breaks[1:-1] = np.diff(again) + np.diff(phrase[again]) != 1
+    low, high = again[breaks[:-1]], again[breaks[1:]]
+    other = chosen[np.isin(tail[phrase[chosen]], list(open_tails))]
+    unsure = single[other] & (counts[group[other]] == 1)
+    columns = [
+        pa.array(np.concatenate([text[phrase[low]], text[phrase[other]]]), mask=np.append(np.zeros(len(low), bool), ~unsure)),
+        pa.array(np.concatenate([start[low], start[other]]).astype(np.int32)),
+        pa.array(np.concatenate([start[high], start[other]]).astype(np.int32)),
+        pa.array(np.concatenate([np.zeros(len(low), np.int64), string[other].view(np.int64)]), mask=np.append(np.ones(len(low), bool), np.zeros(len(other), bool))),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["text", "first", "last", "string"])
 
 
 def repeated_starts(texts: DataFrame, span: int) -> DataFrame:
@@ -130,13 +183,20 @@ def repeated_starts(texts: DataFrame, span: int) -> DataFrame:
     starts somewhere else."""
     found = phrases(texts, span)
     shared = found.groupBy("tail").count().where("count > 1").select("tail")
-    found = materialize(found.join(shared, "tail"))
+    found = write_and_read(found.join(shared, "tail"), new_run_dir(texts.sparkSession, "shared_phrases"))
     place = F.struct("text", "first", "last")
     dictionary = materialize(found.groupBy("tail", "phrase").agg(F.count("*").alias("n"), F.min(place).alias("place")))
     again = found.join(dictionary.where("n > 1").select("tail", "phrase"), ["tail", "phrase"], "left_semi").select("text", "first", "last")
+
     several = dictionary.groupBy("tail").count().where("count > 1").select("tail")
-    unsure = dictionary.join(several, "tail", "left_semi").select("place.*", "tail", "phrase")
-    return again.unionByName(_compare_starts(texts, unsure, span))
+    unsure = dictionary.join(several, "tail", "left_semi").select("place.*", "tail", "n")
+    compared = _phrase_texts(texts, unsure, span).repartition("tail").sortWithinPartitions("tail")
+    compared = materialize(compared.mapInArrow(lambda b: _compare_phrases(b, span), "text long, first int, last int, string long"))
+    parts = compared.where("string IS NOT NULL")
+    elsewhere = parts.groupBy("string").count().where("count > 1").select("string")
+    late = parts.where("text IS NOT NULL").join(elsewhere, "string", "left_semi")
+    settled = compared.where("string IS NULL")
+    return again.union(settled.select("text", "first", "last")).union(late.select("text", "first", "last"))
 
 
 def remove_repeats(docs: DataFrame, span: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -150,10 +210,16 @@ def remove_repeats(docs: DataFrame, span: int = 400, id_col: str = "doc_id", tex
     """
     body = F.coalesce(docs[text_col], F.lit("")).cast("binary")
     rows = docs.select(id_col, F.xxhash64(id_col, text_col).alias("text"), body.alias("body"))
-    ranges = repeated_starts(rows.select("text", "body"), span).distinct()
-    lists = ranges.groupBy("text").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    return rows.join(lists, "text", "left").select(id_col, F.octet_length("body").cast("long").alias("n_bytes"), _without(F.col("body"), F.col("ranges"), span).alias("r")).select(
-        id_col, "n_bytes", "r.n_removed", "r.n_spans", "r.kept"
+    texts = rows.select("text", "body")
+    ranges = repeated_starts(texts, span).distinct()
+    lists = materialize(ranges.groupBy("text").agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
+    # Only texts that may have repeats are shuffled to meet their ranges.
+    bits, rows = key_bits(lists, "text"), rows.select("text", id_col, "body")
+    some = split_rows(rows, bits, present=True).join(lists, "text", "left")
+    some = some.select(id_col, F.octet_length("body").alias("n_bytes"), _without(F.col("body"), F.col("ranges"), span).alias("r"))
+    none = split_rows(rows, bits, present=False)
+    return some.select(id_col, F.col("n_bytes").cast("long"), "r.n_removed", "r.n_spans", "r.kept").union(
+        none.select(id_col, F.octet_length("body").cast("long"), F.lit(0).cast("long"), F.lit(0).cast("long"), "body")
     )
 
 

@@ -46,6 +46,32 @@ def test_removed_bytes_match_brute_force(spark):
         compare(spark, corpus(seed), span)
 
 
+def test_large_groups_are_compared_in_parts(spark):
+    import pyarrow as pa
+
+    span = 50
+    tail = "t" * 60
+    rng = random.Random(6)
+    # Phrases with one tail, some of whose strings meet only across parts.
+    bodies = [("".join(rng.choice("ab") for _ in range(6)) + tail).encode() for _ in range(40)]
+    bodies = sorted(set(bodies))
+    rows = [pa.array([7] * len(bodies)), pa.array(range(len(bodies))), pa.array([0] * len(bodies), pa.int32()), pa.array([1] * len(bodies)), pa.array(bodies)]
+    batch = pa.RecordBatch.from_arrays(rows, ["tail", "text", "first", "n", "body"])
+
+    def starts(part):
+        held = repeats.PART
+        repeats.PART = part
+        try:
+            found = [r for b in repeats._compare_phrases(iter([batch.slice(0, 13), batch.slice(13)]), span) for r in b.to_pylist()]
+        finally:
+            repeats.PART = held
+        strings = Counter(r["string"] for r in found if r["string"] is not None)
+        sure = [r for r in found if r["string"] is None or (r["text"] is not None and strings[r["string"]] > 1)]
+        return {(r["text"], s) for r in sure for s in range(r["first"], r["last"] + 1)}
+
+    assert starts(5) == starts(1000) and len(starts(5)) > 40
+
+
 def test_long_texts_are_parsed_in_parts(spark, monkeypatch):
     monkeypatch.setattr(repeats, "BLOCK", 256)
     import numpy as np
