@@ -104,11 +104,15 @@ def surrogate(kind: Column, value: Column, tries: Column, key: str) -> Column:
     longer = F.concat(value, F.repeat(F.lit("0"), extra))
     top = F.regexp_extract(value, r"(\.[^.@]+)$", 1)
     address = F.concat(F.repeat(F.lit("x"), extra), F.substr(value, F.lit(1), F.length(value) - F.length(top)))
+    country = F.regexp_extract(longer, r"^(\+\d+)?", 0)
+    hexadecimal = F.substr(seed, F.lit(1), F.length(value))
     return (
         F.when(kind == "ip", octets)
+        .when(kind == "token", F.when(value.rlike("[A-F]"), F.upper(hexadecimal)).otherwise(hexadecimal))
+        .when(kind == "phone", F.concat(country, _same_form(F.substr(longer, F.length(country) + 1), seed)))
         .when(kind == "email", F.concat(_same_form(address, seed), top))
         .when((kind == "card") & _checked(value), _with_check_digit(_same_form(longer, seed)))
-        .when(kind.isin("card", "phone", "ssn", "token"), _same_form(longer, seed))
+        .when(kind.isin("card", "ssn"), _same_form(longer, seed))
         .otherwise(_name(kind, seed, 2 + tries))
     )
 

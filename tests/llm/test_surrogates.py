@@ -32,12 +32,13 @@ def test_surrogates_keep_form_and_identity(spark):
     everything = " ".join(filter(None, text.values()))
     for secret in ("John", " Smith", "555-7713", "jo.smith", "4111111111111111", "10.20.30.40", "Иванов", "04dbebab"):
         assert secret not in everything
-    first = re.fullmatch(r"Write to Mr\. (\w+rik) (\w+mer), \+\d \(\d{3}\) \d{3}-\d{4}, or ([a-z]{2}\.[a-z]{5}@[a-z]{4}\d\.[a-z]{7}\.com)\.", text[1])
+    first = re.fullmatch(r"Write to Mr\. (\w+rik) (\w+mer), \+1 \(\d{3}\) \d{3}-\d{4}, or ([a-z]{2}\.[a-z]{5}@[a-z]{4}\d\.[a-z]{7}\.com)\.", text[1])
     second = re.fullmatch(r"Mr\. (\w+) asked Frau (\w+lia) (\w+); card (\d{16}) from ([\d.]+)", text[2])
     assert first and second and first[2] == second[1] == second[3]
     assert luhn("4111111111111111") and luhn(second[4])
     assert text[4] == first[3] and text[8].count(second[5]) == 2
     assert text[9].endswith(f"Mr. {first[2].upper()} is")
+    assert re.match(r'token = "[0-9a-f]{40}" twice', text[8])
     third = re.fullmatch(r"Госпожа (\w+лия) (\w+ченко) и господин (\w+ченко), \d{16}", text[3])
     assert third and third[2] != third[3]
 
