@@ -146,6 +146,9 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def fit_quality(examples: DataFrame, sample: int = 20_000) -> QualityModel:
     """Fit on ``examples(doc_id, vector, label)``: all of them, or the
     ``sample`` rows whose ids have the smallest hashes if there are more."""
-    chosen = examples.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample).toPandas()
+    # Tasks send only rows that may be among the smallest, not a sample each.
+    share = min(1.0, 1.2 * sample / max(examples.count(), 1))
+    low = examples if share == 1 else examples.where(F.xxhash64("doc_id") < int(share * 2**64) - 2**63)
+    chosen = low.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample).toPandas()
     features = np.stack(chosen["vector"]).astype(np.float64) if len(chosen) else np.empty((0, FEATURES))
     return QualityModel(features, chosen["label"].to_numpy(np.float64))

@@ -24,9 +24,9 @@ from cumulus.llm.words import byte_sums, mix
 from cumulus.sources.storage import materialize, new_run_dir, write_and_read
 
 #: Bytes that the rolling hash covers, and starts looked at together.
-GRAM, BLOCK = 16, 1 << 20
+GRAM, BLOCK = 16, 1 << 18
 #: Phrases compared at a time.
-PART = 1 << 14
+PART = 1 << 12
 
 _PHRASES = "text long, first int, last int, tail long, phrase long"
 
@@ -182,13 +182,14 @@ def repeated_starts(texts: DataFrame, span: int) -> DataFrame:
     """Ranges ``(text, first, last)`` of starts whose ``span``-byte string also
     starts somewhere else."""
     found = phrases(texts, span)
-    shared = found.groupBy("tail").count().where("count > 1").select("tail")
+    # Stored first, so that the join can split a tail that very many phrases share.
+    shared = materialize(found.groupBy("tail").count().where("count > 1").select("tail"))
     found = write_and_read(found.join(shared, "tail"), new_run_dir(texts.sparkSession, "shared_phrases"))
     place = F.struct("text", "first", "last")
     dictionary = materialize(found.groupBy("tail", "phrase").agg(F.count("*").alias("n"), F.min(place).alias("place")))
     again = found.join(dictionary.where("n > 1").select("tail", "phrase"), ["tail", "phrase"], "left_semi").select("text", "first", "last")
 
-    several = dictionary.groupBy("tail").count().where("count > 1").select("tail")
+    several = materialize(dictionary.groupBy("tail").count().where("count > 1").select("tail"))
     unsure = dictionary.join(several, "tail", "left_semi").select("place.*", "tail", "n")
     compared = _phrase_texts(texts, unsure, span).repartition("tail").sortWithinPartitions("tail")
     compared = materialize(compared.mapInArrow(lambda b: _compare_phrases(b, span), "text long, first int, last int, string long"))
