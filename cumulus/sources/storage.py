@@ -41,6 +41,13 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path in any store that Spark reads is a file, not a folder."""
+    context = spark.sparkContext
+    where = context._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(context._jsc.hadoopConfiguration()).getFileStatus(where).isFile()
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the storage root."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
