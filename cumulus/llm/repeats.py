@@ -28,6 +28,7 @@ GRAM, BLOCK = 16, 1 << 18
 #: Phrases compared at a time.
 PART = 1 << 12
 
+PHRASE_TEXT = ["tail", "text", "first", "n", "body", "parts"]
 _PHRASES = "text long, first int, last int, tail long, phrase long"
 
 
@@ -104,30 +105,31 @@ def phrases(texts: DataFrame, span: int) -> DataFrame:
 
 
 def _phrase_texts(texts: DataFrame, wanted: DataFrame, span: int) -> DataFrame:
-    """``wanted(text, first, last, tail, n)`` with the bytes each phrase covers."""
-    lists = materialize(wanted.groupBy("text").agg(F.collect_list(F.struct("first", "last", "tail", "n")).alias("phrases")))
+    """``wanted(text, first, last, tail, n, parts)`` with the bytes each phrase covers."""
+    lists = materialize(wanted.groupBy("text").agg(F.collect_list(F.struct("first", "last", "tail", "n", "parts")).alias("phrases")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, body, found in zip(*batch.columns):
                 data = body.as_py()
-                first, last, tail, n = (found.values.field(i) for i in range(4))
-                for at in range(0, len(first), 4096):
-                    part = [c.slice(at, 4096) for c in (first, last, tail, n)]
+                columns = [found.values.field(i) for i in range(5)]
+                for at in range(0, len(found.values), 4096):
+                    part = [c.slice(at, 4096) for c in columns]
                     covered = [data[i : j + span] for i, j in zip(part[0].to_pylist(), part[1].to_pylist())]
-                    yield pa.RecordBatch.from_arrays([part[2], pa.array([text.as_py()] * len(covered)), part[0], part[3], pa.array(covered)], ["tail", "text", "first", "n", "body"])
+                    yield pa.RecordBatch.from_arrays([part[2], pa.array([text.as_py()] * len(covered)), part[0], part[3], pa.array(covered), part[4]], PHRASE_TEXT)
 
     held = split_rows(texts, key_bits(lists, "text"), present=True)
-    return held.join(lists, "text").select("text", "body", "phrases").mapInArrow(cut, "tail long, text long, first int, n long, body binary")
+    return held.join(lists, "text").select("text", "body", "phrases").mapInArrow(cut, "tail long, text long, first int, n long, body binary, parts int")
 
 
 def _compare_phrases(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
     """Repeated starts among phrases sorted by tail.
 
     Equal strings have equal tails, so groups of one tail are settled here,
-    many at a time.  Of a group too large to be held at once, each part also
-    gives every string it has, to be compared with the other parts: ``string``
-    is set, and ``text`` is null where nothing depends on the answer.
+    many at a time.  Of a group too large to be held at once, or dealt to
+    several tasks, each part also gives every string it has, to be compared
+    with the other parts: ``string`` is set, and ``text`` is null where nothing
+    depends on the answer.
     """
     held: list[pa.RecordBatch] = []
     size, opened = 0, None
@@ -154,6 +156,7 @@ def _repeated_in(parts: list[pa.RecordBatch], span: int, open_tails: set[int]) -
     table = pa.Table.from_batches(parts).combine_chunks()
     tail, text, first, n = (table.column(i).to_numpy() for i in range(4))
     bodies = table.column(4).chunk(0)
+    divided = np.isin(tail, list(open_tails)) | (table.column(5).to_numpy() > 1)
     lengths = np.array([len(b) for b in bodies.to_pylist()])
     starts = lengths - span + 1
     phrase = np.repeat(np.arange(len(tail)), starts)
@@ -167,7 +170,7 @@ def _repeated_in(parts: list[pa.RecordBatch], span: int, open_tails: set[int]) -
     breaks = np.ones(len(again) + 1, bool)
     breaks[1:-1] = np.diff(again) + np.diff(phrase[again]) != 1
     low, high = again[breaks[:-1]], again[breaks[1:]]
-    other = chosen[np.isin(tail[phrase[chosen]], list(open_tails))]
+    other = chosen[divided[phrase[chosen]]]
     unsure = single[other] & (counts[group[other]] == 1)
     columns = [
         pa.array(np.concatenate([text[phrase[low]], text[phrase[other]]]), mask=np.append(np.zeros(len(low), bool), ~unsure)),
@@ -189,9 +192,11 @@ def repeated_starts(texts: DataFrame, span: int) -> DataFrame:
     dictionary = materialize(found.groupBy("tail", "phrase").agg(F.count("*").alias("n"), F.min(place).alias("place")))
     again = found.join(dictionary.where("n > 1").select("tail", "phrase"), ["tail", "phrase"], "left_semi").select("text", "first", "last")
 
-    several = materialize(dictionary.groupBy("tail").count().where("count > 1").select("tail"))
-    unsure = dictionary.join(several, "tail", "left_semi").select("place.*", "tail", "n")
-    compared = _phrase_texts(texts, unsure, span).repartition("tail").sortWithinPartitions("tail")
+    several = materialize(dictionary.groupBy("tail").count().where("count > 1"))
+    parts = F.ceil(F.col("count") / PART).cast("int").alias("parts")
+    unsure = dictionary.join(several, "tail").select("place.*", "tail", "n", parts)
+    part = F.pmod(F.xxhash64("text"), F.col("parts"))
+    compared = _phrase_texts(texts, unsure, span).repartition("tail", part).sortWithinPartitions("tail")
     compared = materialize(compared.mapInArrow(lambda b: _compare_phrases(b, span), "text long, first int, last int, string long"))
     parts = compared.where("string IS NOT NULL")
     elsewhere = parts.groupBy("string").count().where("count > 1").select("string")

@@ -46,6 +46,11 @@ def test_removed_bytes_match_brute_force(spark):
         compare(spark, corpus(seed), span)
 
 
+def test_groups_dealt_to_several_tasks_lose_nothing(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "PART", 3)
+    compare(spark, corpus(4), 50)
+
+
 def test_large_groups_are_compared_in_parts(spark):
     import pyarrow as pa
 
@@ -55,8 +60,8 @@ def test_large_groups_are_compared_in_parts(spark):
     # Phrases with one tail, some of whose strings meet only across parts.
     bodies = [("".join(rng.choice("ab") for _ in range(6)) + tail).encode() for _ in range(40)]
     bodies = sorted(set(bodies))
-    rows = [pa.array([7] * len(bodies)), pa.array(range(len(bodies))), pa.array([0] * len(bodies), pa.int32()), pa.array([1] * len(bodies)), pa.array(bodies)]
-    batch = pa.RecordBatch.from_arrays(rows, ["tail", "text", "first", "n", "body"])
+    rows = [pa.array([7] * len(bodies)), pa.array(range(len(bodies))), pa.array([0] * len(bodies), pa.int32()), pa.array([1] * len(bodies)), pa.array(bodies), pa.array([1] * len(bodies), pa.int32())]
+    batch = pa.RecordBatch.from_arrays(rows, repeats.PHRASE_TEXT)
 
     def starts(part):
         held = repeats.PART
