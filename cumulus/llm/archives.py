@@ -24,8 +24,6 @@ from cumulus.sources.storage import materialize
 
 BREAK = "\r\n"
 MAGIC = b"WARC/1."
-#: A record's header must end within so many bytes.
-HEADER_BYTES = 1 << 16
 
 _RECORD = (
     "archive string, offset long, record_id string, record_type string, uri string, refers_to string, "
@@ -76,7 +74,7 @@ def write_archives(
         F.concat(F.lit("Content-Length: "), F.octet_length(block)),
         F.lit(BREAK),
     )
-    mean = pages.agg(F.avg(F.octet_length("html"))).first()[0] or 0
+    mean = pages.agg(F.avg(F.octet_length(F.concat_ws("", "url", "html")))).first()[0] or 0
     writer = rows.select(F.concat(header, block).alias("value")).write.option("maxRecordsPerFile", max(1, int(archive_bytes / (mean + 500))))
     writer.option("lineSep", 2 * BREAK).option("compression", "gzip").text(path)
 
@@ -116,17 +114,19 @@ def _plain(content: pa.Buffer) -> bytes:
 
 
 def candidates(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Offsets where a record may start, and where its successor would."""
-    starts, successors = [], []
-    at = data.find(MAGIC)
-    while at >= 0:
-        close = data.find(b"\r\n\r\n", at, at + HEADER_BYTES)
-        length = re.search(rb"\r\nContent-Length:[ \t]*(\d{1,18})[ \t]*\r\n", data[at : close + 2], re.I) if close > 0 else None
-        if length:
-            starts.append(at)
-            successors.append(close + 4 + int(length[1]) + 4)
-        at = data.find(MAGIC, at + 1)
-    return np.array(starts, np.int64), np.array(successors, np.int64)
+    """Offsets where a record may start, and where its successor would.
+
+    Header ends and length lines are each found once and looked up for every
+    start, so headers may have any length.
+    """
+    starts = np.array([m.start() for m in re.finditer(re.escape(MAGIC), data)], np.int64)
+    closes = np.fromiter((m.start() for m in re.finditer(rb"\r\n(?=\r\n)", data)), np.int64)
+    lines = re.finditer(rb"\r\nContent-Length:[ \t]*(\d{1,18})[ \t]*(?=\r\n)", data, re.I)
+    lengths = np.array([(m.start(), int(m[1])) for m in lines], np.int64).reshape(-1, 2)
+    close = np.append(closes, -1)[np.searchsorted(closes, starts)]
+    line, length = np.vstack([lengths, [len(data), 0]])[np.searchsorted(lengths[:, 0], starts)].T
+    whole = line < close
+    return starts[whole], (close + 4 + length + 4)[whole]
 
 
 def reachable(starts: np.ndarray, successors: np.ndarray) -> np.ndarray:

@@ -39,6 +39,14 @@ def test_small_payloads_are_stored_again(spark, scratch):
     assert all(r.payload is None for r in got)
 
 
+def test_a_page_with_a_very_long_url_stays_between_others(spark, scratch):
+    urls = {1: "http://x/1", 2: "data:text/plain," + "a" * 100_000, 3: "http://x/3"}
+    pages = spark.createDataFrame([(i, url, f"page {i}") for i, url in urls.items()], "page_id long, url string, html string")
+    write_archives(pages.coalesce(1), f"{scratch}/warc")
+    got = read_archives(spark, f"{scratch}/warc").collect()
+    assert {(r.record_id, r.uri, r.payload.decode()) for r in got} == {(f"<urn:page:{i}>", url, f"page {i}") for i, url in urls.items()}
+
+
 def test_only_records_on_the_chain_count():
     record = lambda body: b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(body), body)
     inner = record(b"inner")
