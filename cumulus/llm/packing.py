@@ -2,7 +2,8 @@
 
 Documents with equal texts form a group and go to one shard.  Groups are
 placed largest first, each into the shard whose free room has the highest dot
-product with the group's sizes.  Large groups are placed one by one; the many
+product with the group's sizes, among those with about the most free bytes: a
+group with many rows and few bytes must not cost its shard bytes.  Large groups are placed one by one; the many
 small ones are first thrown together into a fixed number of bundles, so what
 the placement looks at does not grow with the corpus.
 """
@@ -31,12 +32,16 @@ def word_count(text: Column) -> Column:
 
 
 def place(sizes: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each row of ``sizes`` (one column per measure)."""
+    """The shard of each row of ``sizes`` (one column per measure).
+
+    The first measure comes out near equal; the others as near as that allows.
+    """
     shares = sizes * shards / np.maximum(sizes.sum(axis=0), 1)
     room = np.ones((shards, sizes.shape[1]))
     chosen = np.zeros(len(sizes), np.int64)
     for i in np.argsort(-shares.max(axis=1), kind="stable"):
-        chosen[i] = np.argmax(room @ shares[i])
+        free = room[:, 0] >= room[:, 0].max() - 1 / GRAIN
+        chosen[i] = np.argmax(np.where(free, room @ shares[i], -np.inf))
         room[chosen[i]] -= shares[i]
     return chosen
 

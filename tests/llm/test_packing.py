@@ -1,6 +1,7 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from cumulus.llm.packing import pack_shards
@@ -35,6 +36,14 @@ def test_a_group_larger_than_a_shard_is_divided(spark):
     assert all(len(p) == 1 for p in places.values())
 
 
+@pytest.mark.parametrize("text, copies", [("", 390), ("long text " * 580, 20)], ids=["many rows", "many bytes"])
+def test_bytes_stay_equal_beside_a_lopsided_group(spark, text, copies):
+    # The copies hold about 0.9 of a shard's rows or bytes, and little else.
+    texts = [f"{i} " + "word " * 60 for i in range(3000)] + [text] * copies
+    places = check(pack_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8).collect(), 8, 0.02)
+    assert all(len(p) == 1 for p in places.values())
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string"
     assert pack_shards(spark.createDataFrame([], schema)).count() == 0
