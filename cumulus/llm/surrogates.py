@@ -30,7 +30,7 @@ PATTERNS = {
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<![\w-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\w-])",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
-    "name": rf"(?<!\w){_TITLE}(?: \p{{Lu}}[\p{{L}}'’-]*+){{1,3}}",
+    "name": rf"(?<!\w){_TITLE}(?: \p{{Lu}}\p{{L}}*+(?:['’-](?![sS](?!\p{{L}}))\p{{L}}++)*+){{1,3}}",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -137,6 +137,22 @@ def entity_parts(entity: Column) -> Column:
     return F.when(kind == "name", names).otherwise(F.array(F.struct(kind.alias("kind"), entity.alias("value"))))
 
 
+def _later_mentions(text: Column, names: Column) -> Column:
+    """``text`` with capitalised words that equal one of ``names(value, kind,
+    surrogate)`` replaced, also before a genitive s or a hyphen."""
+    words = F.array_join(F.sort_array(F.array_distinct(names["value"]), asc=False), "|")
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}_])(?=\p{Lu})(?iu:"), words, F.lit(r")(?=[sS]?(?!\p{L}))"))
+
+    def new(word: Column) -> Column:
+        same = F.filter(names, lambda n: n["value"] == F.lower(word))
+        # A word that is both a given name and a surname counts as the surname.
+        found = F.array_max(F.transform(same, lambda n: F.struct(n["kind"], n["surrogate"])))["surrogate"]
+        return F.coalesce(F.when(word.rlike(r"^\p{Lu}{2,}$"), F.upper(found)).otherwise(found), word)
+
+    news = F.concat(F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), new), F.array(F.lit("")))
+    return F.array_join(F.flatten(F.zip_with(F.split(text, pattern), news, lambda a, b: F.array(a, b))), "")
+
+
 def assign_surrogates(parts: DataFrame, key: str) -> DataFrame:
     """``(kind, value, surrogate)`` for distinct ``parts(kind, value)``.
 
@@ -163,7 +179,8 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     """``(id_col, text, n_entities)``: every document with surrogates in place.
 
     Null texts stay null and count no entities; texts without personal data
-    come back unchanged.  Repeated rows are kept, and other columns are ignored.
+    come back unchanged.  Once a title has told a name, the document's other
+    mentions of it are replaced too, but not counted.  Repeated rows are kept, and other columns are ignored.
     """
     rows = docs.select(id_col, docs[text_col].alias("text")).withColumn("row", F.xxhash64(id_col, "text"))
     found = rows.select("row", F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("at", "entity")).distinct()
@@ -171,13 +188,19 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     entities = found.select("entity").distinct().select("entity", F.posexplode(entity_parts(F.col("entity"))).alias("i", "part"))
     entities = materialize(entities.select("entity", "i", "part.*"))
     replaced = entities.join(assign_surrogates(entities.select("kind", "value"), key), ["kind", "value"])
-    replaced = replaced.groupBy("entity").agg(F.sort_array(F.collect_list(F.struct("i", "surrogate"))).alias("parts"), F.first("kind").alias("kind"))
+    replaced = replaced.groupBy("entity").agg(F.sort_array(F.collect_list(F.struct("i", "surrogate", "kind", "value"))).alias("parts"), F.first("kind").alias("kind"))
     named = F.col("kind").contains(" ")
     joined = F.array_join(F.col("parts.surrogate"), " ")
     upper = F.col("entity").rlike(r" \p{Lu}{2,}$")
     joined = F.when(named, F.concat_ws(" ", F.substring_index("entity", " ", 1), F.when(upper, F.upper(joined)).otherwise(joined))).otherwise(joined)
-    by_row = found.join(replaced.select("entity", joined.alias("new")), "entity").groupBy("row").agg(F.sort_array(F.collect_list(F.struct("at", "new"))).alias("news"))
+    # Initials are no names to look for: "A" and "I" are words as well.
+    names = F.when(named, F.filter("parts", lambda p: F.length(p["value"]) > 1))
+    names = F.transform(names, lambda p: F.struct(p["value"].alias("value"), p["kind"].alias("kind"), p["surrogate"].alias("surrogate")))
+    by_row = found.join(replaced.select("entity", joined.alias("new"), names.alias("names")), "entity").groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("at", "new"))).alias("news"), F.array_distinct(F.flatten(F.collect_list("names"))).alias("names")
+    )
     between = F.split("text", ANY)
+    between = F.when(F.size("names") > 0, F.transform(between, lambda t: _later_mentions(t, F.col("names")))).otherwise(between)
     news = F.concat(F.col("news.new"), F.array(F.lit("")))
     rebuilt = F.array_join(F.flatten(F.zip_with(between, news, lambda a, b: F.array(a, b))), "")
     return rows.join(by_row, "row", "left").select(

@@ -43,6 +43,17 @@ def test_surrogates_keep_form_and_identity(spark):
     assert third and third[2] != third[3]
 
 
+def test_later_mentions_of_a_name_are_replaced(spark):
+    # Made-up people.
+    rows = [(1, "Smith? Mr. John Smith's car came. Smith said: John, SMITH, Smith's and Smiths; Smithson and a smith."), (2, "Smith alone"), (3, "Mr. A Smith. A man")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "k").collect()}
+    john, smith = re.search(r"Mr\. (\w+) (\w+)'s car", got[1]).groups()
+    assert got[1] == f"{smith}? Mr. {john} {smith}'s car came. {smith} said: {john}, {smith.upper()}, {smith}'s and {smith}s; Smithson and a smith."
+    assert {john, smith}.isdisjoint({"John", "Smith"})
+    assert got[2] == "Smith alone" and got[3].endswith(f" {smith}. A man")
+
+
 def test_colliding_surrogates_are_told_apart(spark):
     # So many names that most would share a short surrogate at first.
     parts = spark.range(900).selectExpr("'latin surname' AS kind", "concat('n', id) AS value").union(
