@@ -22,11 +22,24 @@ TITLES = {
 }
 _TITLE = "(?:" + "|".join(sorted((t for names in TITLES.values() for t in names), key=len, reverse=True)) + r")\.?"
 
+_GAP = r"[ .()/-]{0,3}"
+#: Ways to write a phone number; where several fit, the first wins.
+PHONES = {
+    "North America": r"(?:\+?\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+    "abroad, of known length": rf"(?:\+|00)(?:1(?:{_GAP}\d){{10}}|3[34](?:{_GAP}0\))?(?:{_GAP}\d){{9}})",
+    "abroad": rf"(?:\+|00(?=4[139]|[1-9]\d{{0,2}}[ ./(-]))(?=(?:{_GAP}\d){{8}})[1-9]\d{{0,2}}(?:{_GAP}\d{{1,4}}(?!\d)){{0,5}}(?:{_GAP}\d{{5,12}})?",
+    "France": r"(?<!\d[.,-])0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})",
+    "Germany": r"(?<!\d[.,-])(?!\d{4}(?:[ -]\d{4}){3}(?!\w))(?:\(0[1-9]\d{1,3}\)|0[1-9]\d{1,3})(?: ?[/-] ?| )(?:\d{5,9}(?:-\d{1,4})?|\d{2,4}(?: \d{2,4}){1,3})",
+    "France or Germany, in one piece": r"(?<!\d[.,-])(?<!ISBN[-: 0-9]{0,6})0(?:[1-9]\d{8,9}|1[567]\d{9})",
+    "Spain": r"(?<!\d[.,-])(?<!(?<!\d)\d )(?:[6-9]\d\d(?:[ -]\d{3}[ -]\d{3}|(?:[ -]\d\d){3})|[89]\d[ -]\d{3}[ -]\d\d[ -]\d\d)",
+    "after a word for it": r"(?<=(?iu:phone|fono?|t[eé]l|fax|mobile?|m[oó]vil|handy|portable|whatsapp)[.:]{0,2} ?)\d{7,12}",
+}
+
 #: What counts as personal data, by type; of overlapping finds the first wins.
 PATTERNS = {
     "email": r"(?<![\w.+%-])[\w.+%-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "token": r"(?<!\w)[0-9A-Fa-f]{32,128}(?!\w)",
-    "phone": r"(?<![\w+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
+    "phone": rf"(?<![\w+])(?=[+(\d])(?:{'|'.join(PHONES.values())})(?!\w)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<![\w-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\w-])",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
@@ -34,6 +47,9 @@ PATTERNS = {
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
+#: What a phone number's surrogate keeps: its country code, or the 0 before an area code.
+PREFIX = r"^(?:(?:\+|00)(?:\d{1,3}(?!\d)|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|0)?"
+
 #: Letters and digits of a kind replace each other.
 ALPHABETS = {
     "[0-9]": "0123456789",
@@ -104,7 +120,7 @@ def surrogate(kind: Column, value: Column, tries: Column, key: str) -> Column:
     longer = F.concat(value, F.repeat(F.lit("0"), extra))
     top = F.regexp_extract(value, r"(\.[^.@]+)$", 1)
     address = F.concat(F.repeat(F.lit("x"), extra), F.substr(value, F.lit(1), F.length(value) - F.length(top)))
-    country = F.regexp_extract(longer, r"^(\+\d+)?", 0)
+    country = F.regexp_extract(longer, PREFIX, 0)
     hexadecimal = F.substr(seed, F.lit(1), F.length(value))
     return (
         F.when(kind == "ip", octets)
@@ -123,7 +139,8 @@ def entity_parts(entity: Column) -> Column:
     A name gives one part for every word after its title, so that a surname
     is replaced alike with and without given names.
     """
-    kind = F.when(F.lit(False), "")
+    # So few digits are a phone number only by the word before them.
+    kind = F.when(entity.rlike(r"^\d{7,12}$"), "phone")
     for name, pattern in PATTERNS.items():
         kind = kind.when(entity.rlike(f"^(?:{pattern})$"), name)
     script = F.when(entity.rlike(r" \p{IsCyrillic}"), "cyrillic").otherwise("latin")

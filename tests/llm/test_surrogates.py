@@ -54,6 +54,30 @@ def test_later_mentions_of_a_name_are_replaced(spark):
     assert got[2] == "Smith alone" and got[3].endswith(f" {smith}. A man")
 
 
+# Made-up numbers in the forms of several countries.
+PHONES = [
+    "06 12 34 56 78", "06.12.34.56.78", "0612345678", "+33 (0)6 12 34 56 78", "0033 6 12 34 56 78", "+49 30 1234567", "+4917112345678", "030 1234567",
+    "(030) 123456", "0171/1234567", "0171 123 45 67", "+34 612 345 678", "612 345 678", "612 34 56 78", "91 123 45 67", "+15551234567", "+1 (017) 555-7713",
+    "+44 20 7946 0958", "555-123-4567",
+]
+PLAIN = [
+    "2023-01-15", "15.01.2023 12:30", "01/02/2023", "01.02.2023 12", "01 02 2023", "1234567", "612345678", "1 712 345 678", "612.345.678", "1,234,567.89",
+    "0.0612345678", "+5", "+12.5", "2019-2023", "ISBN 0306406152", "978-0306406157", "10:30", "1234567890", "3.14159265", "00012345",
+]
+
+
+def test_phone_numbers_of_several_countries(spark):
+    texts = [f"a {p}, b" for p in [*PHONES, *PLAIN]] + ["Tel. 612345678, b", "+49 30 1234567 10.20.30.40"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "k").collect()}
+    form = lambda text: re.sub(r"\d", "9", text)
+    kept = [t for i, t in enumerate(texts) if got[i].text == t]
+    assert kept == [f"a {p}, b" for p in PLAIN]
+    assert all(form(got[i].text) == form(t) and got[i].n_entities == 1 for i, t in enumerate(texts[:-1]) if t not in kept)
+    assert got[len(texts) - 1].n_entities == 2
+    assert got[PHONES.index("+15551234567")].text.startswith("a +1") and got[0].text.startswith("a 0")
+
+
 def test_colliding_surrogates_are_told_apart(spark):
     # So many names that most would share a short surrogate at first.
     parts = spark.range(900).selectExpr("'latin surname' AS kind", "concat('n', id) AS value").union(
