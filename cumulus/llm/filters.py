@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 BITS = 1 << 23
 
 
-def key_bits(keys: DataFrame, key: str) -> np.ndarray:
-    """The packed bits that the hashes in a long column set."""
-    bit = F.col(key).bitwiseAND(BITS - 1) + 1
+def key_bits(keys: DataFrame, key: str, size: int = BITS) -> np.ndarray:
+    """The packed bits, a power of two in number, that the hashes in a long
+    column set."""
+    bit = F.col(key).bitwiseAND(size - 1) + 1
     parts = keys.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    packed = np.zeros(BITS // 8, np.uint8)
+    packed = np.zeros(size // 8, np.uint8)
     for part, bits in parts.collect():
         packed[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
     return packed
@@ -29,7 +30,7 @@ def key_bits(keys: DataFrame, key: str) -> np.ndarray:
 
 def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each hash may be among the keys."""
-    place = hashes.view(np.uint64) & np.uint64(BITS - 1)
+    place = hashes.view(np.uint64) & np.uint64(8 * len(bits) - 1)
     return (bits[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 

@@ -9,9 +9,12 @@ from cumulus.llm import archives, quality, rules, simhash
 from cumulus.llm.contamination import contaminated, contamination
 from cumulus.llm.language import LanguageModel, gram_counts
 from cumulus.llm.mixing import mix
+from cumulus.llm.negatives import hard_negatives
 from cumulus.llm.packing import byte_size, pack_shards, word_count
+from cumulus.llm.phrases import collocations
 from cumulus.llm.repeats import remove_repeats
 from cumulus.llm.surrogates import replace_personal_data
+from cumulus.llm.urls import judge_urls
 from cumulus.sources.storage import materialize, new_run_dir
 from cumulus.sources.tables import read_table
 
@@ -119,3 +122,27 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     stand elsewhere."""
     found = remove_repeats(read_table(spark, base, "documents"), span=400)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def leading_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """Every language's 2000 leading phrases of two to five words, among those
+    that occur 100 times or more."""
+    return collocations(read_table(spark, base, "documents"), longest=5, least=100, first=2000)
+
+
+#: Sites and sections whose pages are known to be wanted or not.
+URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each page's url may be crawled: by rule, or else by likeness to
+    the urls that rules allow or block."""
+    return judge_urls(read_table(spark, base, "pages"), URL_RULES)
+
+
+def mined_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, where a seventh of the labels
+    is wrong, as in labels given by a weak classifier."""
+    vectors = read_table(spark, base, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)

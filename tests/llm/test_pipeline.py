@@ -58,7 +58,7 @@ JOBS = {
     queries.quality_verdicts: "documents", queries.surrogate_texts: "documents", queries.shard_assignment: "documents",
     queries.archived_pages: "pages", queries.source_mix: "documents", queries.languages: "documents",
     queries.benchmark_contamination: "documents", queries.quality_scores: "documents",
-    queries.repeated_passages: "documents", queries.simhash_components: "documents",
+    queries.repeated_passages: "documents", queries.simhash_components: "documents", queries.url_verdicts: "pages",
 }
 
 
