@@ -9,6 +9,8 @@ fingerprints are extended to the whole passages around them.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -88,31 +90,47 @@ def _passages(bounds: np.ndarray, hashes: np.ndarray, span: int, allowed: np.nda
 
 
 def contamination(
-    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", window: int = 13
+    docs: DataFrame,
+    benchmark: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    item_col: str = "item_id",
+    window: int = 13,
+    report: Mapping[str, Callable[[Column], Column]] = {"items": lambda items: items},
 ) -> DataFrame:
     """``(id_col, n_words, n_hit, items)`` for every document.
 
     ``n_hit`` counts the document's words inside any run of ``window`` words
     that a benchmark item has too; an item with fewer words is one such run as
-    a whole.  ``items`` lists the items found, in text order of their ids.
+    a whole.  ``items`` lists the items found, in text order of their ids;
+    ``report`` names columns to return instead, each made from that list once for
+    all documents that share it.
     Letter case, punctuation and spacing don't matter.  Null or empty texts
     have no words and no hits; an item without an id counts towards ``n_hit``
     only.  Repeated rows are judged one by one, and other columns are ignored.
     """
     tests = benchmark.select(F.col(item_col).cast("string").alias("item"), passages(benchmark["text"], list(range(1, window + 1))).alias("p"))
     tests = tests.select("item", "p.n_words", F.explode("p.passages").alias("p")).where(F.col("p.span") == F.least("n_words", F.lit(window)))
-    tests = materialize(tests.select("item", "p.span", "p.print", "p.passage").distinct())
+    # Every window once, with a number for the set of items that have it.
+    tests = tests.groupBy("p.span", "p.print", "p.passage").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    tests = materialize(tests.withColumn("set", F.xxhash64("items")))
     spans = sorted(r.span for r in tests.select("span").distinct().collect())
 
     scanned = docs.select(id_col, passages(docs[text_col], spans, key_bits(tests, "print")).alias("p"))
     scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
     near = scanned.select("row", F.explode("p.passages").alias("p")).select("row", "p.*")
-    hits = near.join(tests, ["span", "print", "passage"])
+    hits = near.join(tests.drop("items"), ["span", "print", "passage"])
     run = F.struct("start", (F.col("start") + F.col("span")).alias("end"))
-    by_row = hits.groupBy("row").agg(F.sort_array(F.collect_set(run)).alias("runs"), F.sort_array(F.collect_set("item")).alias("items"))
+    by_row = hits.groupBy("row").agg(F.sort_array(F.collect_set(run)).alias("runs"), F.sort_array(F.collect_set("set")).alias("sets"))
+    by_row = materialize(by_row.select("row", _covered("runs").cast("long").alias("n_hit"), "sets"))
+    # Documents that hit the same sets share one list of items.
+    items = tests.select("set", "items").dropDuplicates(["set"])
+    united = by_row.select("sets").distinct().select("sets", F.explode("sets").alias("set")).join(items, "set")
+    united = united.groupBy("sets").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    united = materialize(united.select("sets", *[make(F.col("items")).alias(name) for name, make in report.items()]))
     none = F.array().cast("array<string>")
-    return scanned.join(by_row, "row", "left").select(
-        id_col, "p.n_words", F.coalesce(_covered("runs"), F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", none).alias("items")
+    return scanned.join(by_row.join(united, "sets"), "row", "left").select(
+        id_col, "p.n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"), *[F.coalesce(name, make(none)).alias(name) for name, make in report.items()]
     )
 
 

@@ -28,15 +28,9 @@ def simhash_components(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
     """How many of each document's words also stand in benchmark passages of 13
     words; a document is contaminated when they are a twentieth or more."""
-    found = contamination(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
-    return found.select(
-        "doc_id",
-        "n_words",
-        "n_hit",
-        F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-        contaminated().alias("contaminated"),
-    )
+    report = {"n_items": lambda items: F.size(items).cast("long"), "items_sha256": lambda items: F.sha2(F.array_join(items, ","), 256)}
+    found = contamination(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"), report=report)
+    return found.select("doc_id", "n_words", "n_hit", *report, contaminated().alias("contaminated"))
 
 
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
@@ -118,10 +112,12 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
-    """What is left of every document without its 400-byte strings that also
-    stand elsewhere."""
+    """Every document's ``text`` without its 400-byte strings that also stand
+    elsewhere, and how much that leaves."""
     found = remove_repeats(read_table(spark, base, "documents"), span=400)
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    # A cut may fall inside a character, of which the text shows a mark.
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text.alias("text"))
 
 
 def leading_phrases(spark: SparkSession, base: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.llm.components import connected_components
+from cumulus.llm.filters import key_bits, split_rows
 from cumulus.sources.storage import materialize
 
 HASH_SEED = 42
@@ -86,37 +87,53 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, shingle: int =
     text, null if no row of the component has an id.  Other columns are ignored.
     """
     prints = materialize(docs.select(id_col, fingerprint(docs[text_col], shingle).alias("fingerprint")))
-    nodes = materialize(prints.groupBy("fingerprint").agg(F.min(id_col).alias("node")).where("node IS NOT NULL"))
-    components = connected_components(fingerprint_links(nodes, radius))
-    named = nodes.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(named, "fingerprint", "left").select(id_col, "fingerprint", "component_id")
+    groups = materialize(prints.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")))
+    components = connected_components(fingerprint_links(groups.select("fingerprint"), radius))
+    group = F.coalesce("component", "fingerprint").alias("group")
+    named = materialize(groups.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select("fingerprint", "first_id", group))
+    smallest = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    named = named.join(smallest, "group").select("fingerprint", "component_id")
+    return prints.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
 
 
-def fingerprint_links(nodes: DataFrame, radius: int) -> DataFrame:
-    """Links ``(a, b)`` between nodes that connect all ``nodes(fingerprint,
-    node)`` within ``radius`` bits of each other.
+def _tables(radius: int, turn: int) -> Column:
+    """Number and mask of every hash table, to be exploded."""
+    masks = enumerate(covering_masks(radius, turn))
+    return F.array(*[F.struct(F.lit(t).alias("t"), F.lit(m - (1 << BITS) if m >> 63 else m).alias("m")) for t, m in masks])
+
+
+def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
+    """Links ``(a, b)`` that connect all distinct ``prints(fingerprint)`` within
+    ``radius`` bits of each other.
 
     They span each table entry's groups rather than listing their pairs, so
-    their number grows with the nodes, not with the square of a group.
+    their number grows with the fingerprints, not with the square of a group.
+    Entries are counted first; a crowded one is divided by a second family of
+    masks, under which again no pair within the radius escapes, before its
+    fingerprints are gathered.
     """
-    masks = covering_masks(radius)
-    tables = F.array(*[F.struct(F.lit(t).alias("t"), F.lit(m - (1 << BITS) if m >> 63 else m).alias("m")) for t, m in enumerate(masks)])
-    entry = F.xxhash64("table.t", F.col("fingerprint").bitwiseAND(F.col("table.m")))
-    placed = nodes.withColumn("table", F.explode(tables)).select(entry.alias("entry"), "fingerprint", "node")
+    masked = F.col("fingerprint").bitwiseAND(F.col("table.m"))
+    placed = prints.withColumn("table", F.explode(_tables(radius, 0))).select(F.xxhash64("table.t", masked).alias("entry"), "fingerprint")
+    crowded = materialize(placed.groupBy("entry").count().where(F.col("count") > CROWDED).select("entry"))
+    if not crowded.isEmpty():
+        bits = key_bits(crowded, "entry")
+        divided = split_rows(placed, bits, present=True).withColumn("table", F.explode(_tables(radius, 1)))
+        divided = divided.select(F.xxhash64("entry", "table.t", masked).alias("entry"), "fingerprint")
+        placed = split_rows(placed, bits, present=False).unionByName(divided)
     grouped = placed.repartition("entry").sortWithinPartitions("entry")
     return grouped.mapInArrow(lambda batches: _entry_links(batches, radius), "a long, b long").distinct()
 
 
 def _entry_links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     """Links within each run of equal ``entry``; a run may span batches."""
-    for entries, prints, nodes in _whole_runs(batches):
+    for entries, prints in _whole_runs(batches):
         starts = np.flatnonzero(np.diff(entries, prepend=entries[0] - 1))
         ends = np.append(starts[1:], len(entries))
         several = ends - starts > 1
         found = [
             link
             for i, j in zip(starts[several].tolist(), ends[several].tolist())
-            for link in spanning_links(prints[i:j].view(np.uint64), nodes[i:j], radius)
+            for link in spanning_links(prints[i:j].view(np.uint64), prints[i:j], radius)
         ]
         pairs = np.array(found, np.int64).reshape(-1, 2)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])

@@ -51,3 +51,15 @@ def test_empty_tables(spark):
     tests = spark.createDataFrame([(1, "a b")], "item_id long, text string")
     assert contamination(docs.limit(0), tests).count() == 0
     assert contamination(docs, tests.limit(0)).collect() == [(1, 2, 0, [])]
+
+
+def test_windows_that_many_items_share_meet_each_document_once(spark):
+    # A made-up instruction opens every item and every document.
+    opening = " ".join(f"o{i}" for i in range(13))
+    items = [(i, f"{opening} q{i} " + " ".join(f"i{i}x{k}" for k in range(13))) for i in range(2000)]
+    rows = [(i, f"{opening} d{i}") for i in range(2000)] + [(5000, items[3][1])]
+    got = contamination(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    every = sorted(str(i) for i in range(2000))
+    assert got.where("n_hit < 13").count() == 0
+    first = got.where("doc_id IN (7, 5000)").orderBy("doc_id").collect()
+    assert [(r.n_hit, r["items"]) for r in first] == [(13, every), (27, every)]

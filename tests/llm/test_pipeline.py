@@ -34,7 +34,7 @@ def test_stages_take_odd_rows_and_empty_tables(spark, tiny, odd_docs, stage):
     ids = Counter(r.doc_id for r in got.collect())
     want = {
         "quality_rules": {1: 2, 2: 1, 3: 1, None: 1, 7: 1},
-        "near_dedup": {1: 1, 4: 1, 6: 1, 7: 1, None: 2},
+        "near_dedup": {1: 1, 4: 1, 6: 1, 7: 1},
         "decontamination": {1: 2, 2: 1, 3: 1, None: 2, 4: 1, 5: 1, 6: 1, 7: 1},
         "sharding": {1: 2, 2: 1, 3: 1, None: 2, 4: 1, 5: 1, 6: 1, 7: 1},
     }
@@ -42,6 +42,18 @@ def test_stages_take_odd_rows_and_empty_tables(spark, tiny, odd_docs, stage):
     assert stage(spark, odd_docs.limit(0), tiny).count() == 0
 
 
+def test_verdicts_reach_the_row_they_were_made_for(spark, tiny):
+    passage = spark.read.parquet(f"{tiny}/benchmark.parquet").orderBy("item_id").first().text
+    clean = [" ".join(f"{w}{i}" for i in range(60)) for w in ("one", "two", "three")]
+    # Two rows have no id, and two different texts share one.
+    rows = [(None, passage, "en", "a", 1), (None, clean[0], "en", "a", 1), (8, clean[1], "en", "a", 1), (8, clean[2], "en", "a", 1), (8, passage, "en", "a", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    texts = lambda df: sorted(r.text for r in df.collect())
+    assert texts(corpus_pipeline.decontamination(spark, docs, tiny)) == sorted(clean)
+    assert texts(corpus_pipeline.near_dedup(spark, docs, tiny)) == sorted([*clean, passage])
+    assert set(texts(corpus_pipeline.source_mix(spark, docs, tiny))) == {*clean, passage}
+
+
 def test_pipeline_keeps_what_its_stages_keep(spark, tiny):
     got = corpus_pipeline.run(spark, tiny)
     docs = spark.read.parquet(f"{tiny}/documents.parquet")

@@ -95,3 +95,27 @@ def test_long_chains_are_one_component(spark):
     random.Random(2).shuffle(chain)
     got = dict(connected_components(spark.createDataFrame(chain, "a long, b long")).collect())
     assert got == {**{i: 1 for i in range(1, 61)}, 100: 100, 101: 100}
+
+
+def test_rows_without_id_connect_others(spark):
+    # Made-up fingerprints: the middle one alone is near both others.
+    prints = {1: 0, None: 0b1111, 7: 0b11111111}
+    rows = spark.createDataFrame([(i, p) for i, p in prints.items()], "doc_id long, text long")
+    given = simhash.fingerprint
+    simhash.fingerprint = lambda text, shingle: text
+    try:
+        got = simhash.near_duplicates(rows, "doc_id", "text").collect()
+    finally:
+        simhash.fingerprint = given
+    assert {r.doc_id: r.component_id for r in got} == {1: 1, None: 1, 7: 1}
+
+
+def test_crowded_entries_are_never_gathered_whole(spark, monkeypatch):
+    rng = random.Random(11)
+    seeds = [rng.getrandbits(62) for _ in range(15)]
+    values = sorted({s ^ sum(1 << b for b in rng.sample(range(62), rng.randint(0, 6))) for s in seeds for _ in range(20)})
+    monkeypatch.setattr(simhash, "CROWDED", 12)
+    prints = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    found = {r.node: r.component for r in connected_components(simhash.fingerprint_links(prints, 4)).collect()}
+    want = brute_components(dict(zip(values, values)), 4)
+    assert {v: found.get(v, v) for v in values} == want
