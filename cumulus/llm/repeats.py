@@ -25,8 +25,8 @@ from cumulus.sources.storage import materialize, new_run_dir, write_and_read
 
 #: Bytes that the rolling hash covers, and starts looked at together.
 GRAM, BLOCK = 16, 1 << 18
-#: Phrases compared at a time, and those of one tail that may always go to one task.
-PART, FEW = 1 << 12, 1 << 5
+#: Phrases compared at a time.
+PART = 1 << 12
 
 PHRASE_TEXT = ["tail", "text", "first", "n", "body", "parts"]
 _PHRASES = "text long, first int, last int, tail long, phrase long"
@@ -193,10 +193,9 @@ def repeated_starts(texts: DataFrame, span: int) -> DataFrame:
     again = found.join(dictionary.where("n > 1").select("tail", "phrase"), ["tail", "phrase"], "left_semi").select("text", "first", "last")
 
     several = materialize(dictionary.groupBy("tail").count().where("count > 1"))
-    # A tail whose phrases are many for one task is dealt to several.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = min(PART, max(FEW, (several.agg(F.sum("count")).first()[0] or 0) // (4 * tasks)))
-    parts = F.ceil(F.col("count") / share).cast("int").alias("parts")
+    # Parts of a divided tail send on all their strings, so only those too large
+    # for one task are divided.
+    parts = F.ceil(F.col("count") / PART).cast("int").alias("parts")
     unsure = dictionary.join(several, "tail").select("place.*", "tail", "n", parts)
     part = F.pmod(F.xxhash64("text"), F.col("parts"))
     compared = _phrase_texts(texts, unsure, span).repartition("tail", part).sortWithinPartitions("tail")
