@@ -133,3 +133,27 @@ def merge_datelist_maps(a: str, b: str) -> Column:
     return F.map_zip_with(
         a, b, lambda k, x, y: F.array_sort(F.array_distinct(F.concat(F.coalesce(x, _empty_dates()), F.coalesce(y, _empty_dates()))))
     )
+
+
+def datelist_map_step(
+    prev: DataFrame, today: DataFrame, key: str, map_key: str, ds: _dt.date, dates: str, bits: str, date_col: str = "date"
+) -> DataFrame:
+    """Snapshot of ``ds`` with one row per ``key``: maps from ``map_key`` to the
+    active dates so far and to their 32-day bitmap.
+
+    ``prev`` is the snapshot of ``ds - 1`` and ``today`` holds the (key, map_key)
+    pairs active on ``ds``, repeats allowed.  Entries are merged inside the maps,
+    which no entry ever leaves.
+    """
+    nothing = F.create_map().cast("map<string,array<date>>")
+    new = today.groupBy(key).agg(F.collect_set(map_key).alias("_new"))
+    entries = F.map_from_entries(F.transform("_new", lambda k: F.struct(k, F.array(F.lit(ds)))))
+    both = prev.select(key, F.col(dates).alias("_old")).join(new, key, "full")
+    both = both.select(key, F.coalesce("_old", nothing).alias("_old"), F.coalesce(entries, nothing).alias("_new"))
+    merged = both.select(key, merge_datelist_maps("_old", "_new").alias(dates))
+    return merged.select(key, dates, datelist_map_bits(dates, ds).alias(bits), F.lit(ds).alias(date_col))
+
+
+def datelist_map_bits(dates: str, as_of: _dt.date) -> Column:
+    """The 32-day bitmap of every date list in a map, under the same keys."""
+    return F.transform_values(dates, lambda _, days: datelist_bits(days, F.lit(as_of)))

@@ -19,6 +19,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cumulus.operators.activity import after_each, daily_levels
+
 GROWTH_COLUMNS = [
     "first_active_date",
     "last_active_date",
@@ -117,9 +119,30 @@ def growth_step(prev: DataFrame, today: DataFrame, key: str, ds: _dt.date) -> Da
     )
 
 
-def state_counts(growth: DataFrame, state: str = "daily_active_state") -> DataFrame:
-    """Users per (date, state) present."""
-    return growth.groupBy("date", state).agg(F.count(F.lit(1)).alias("num_users"))
+def state_counts(activity: DataFrame, key: str, end: _dt.date, weekly: bool = False, date_col: str = "date") -> DataFrame:
+    """Users per (date, state) present, from (key, date) rows, repeats allowed.
+
+    The same counts as over :func:`growth_backfill`, without a row per user and
+    day: between two active dates a user passes through at most four stretches
+    of equal state, and each counts by its first day and the day after its last.
+    """
+    state = "weekly_active_state" if weekly else "daily_active_state"
+    # Idle days on which a user still counts as retained.
+    grace = 7 if weekly else 0
+    days = activity.groupBy(key).agg(F.sort_array(F.collect_set(date_col)).alias("_days"))
+
+    def stretches(day: Column, after: Column, gap: Column) -> Column:
+        came = F.when(gap.isNull(), "New").when(gap <= max(grace, 1), "Retained").otherwise("Resurrected")
+        bounds = [day, *[F.least(F.date_add(day, n), after) for n in (1, grace + 1, grace + 2)], after]
+        names = [came, F.lit("Retained"), F.lit("Churned"), F.lit("Stale")]
+        change = lambda at, name, n: F.struct(at.alias(date_col), name.alias(state), F.lit(n).alias("num_users"))
+        return F.flatten(F.array(*[
+            F.when(a < b, F.array(change(a, name, 1), change(b, name, -1))).otherwise(F.array().cast(f"array<struct<{date_col}:date,{state}:string,num_users:int>>"))
+            for a, b, name in zip(bounds, bounds[1:], names)
+        ]))
+
+    changes = days.select(F.explode(F.flatten(after_each(F.col("_days"), end, stretches))).alias("_c")).select("_c.*")
+    return daily_levels(changes, [state], ["num_users"], end, date_col).where("num_users > 0").select(date_col, state, "num_users")
 
 
 def retention_curve(growth: DataFrame) -> DataFrame:

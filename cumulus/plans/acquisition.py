@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from cumulus.functions.dates import days_in_month, utc_date
 from cumulus.operators.activity import between_days
-from cumulus.operators.facts import upsert
 from cumulus.operators.growth import ACTIVE_STATES
 from cumulus.operators.reports import classify_patterns, running_totals
-from cumulus.plans.periodic import day_range, stage_by_period
 from cumulus.plans.web_activity import END, START, growth_snapshots, user_activity
 from cumulus.plans.web_analytics import REFERRER_RULES, experiment_assignment
-from cumulus.sources.storage import new_run_dir, read_stored, write_and_read
+from cumulus.sources.changes import ChangeTable
+from cumulus.sources.storage import new_run_dir, write_and_read
 from cumulus.sources.tables import read_table
 
 FIRST_COLUMNS = ["first_seen_at", "first_url", "first_referrer"]
@@ -51,23 +50,21 @@ def user_touchpoints_load(
 ) -> DataFrame:
     """The touchpoint table, upserted day by day.
 
-    A day adds its new users and moves the last touch of known ones forward;
-    first touches never change, and loading a day again changes nothing.
-    ``target`` is an existing table to carry on from.  It is replaced once all
-    days are done, so a load that stops halfway leaves it as it was.
+    Each day adds one row for every user it saw; first and last touches are
+    found when the table is read, so first touches never change, users without
+    a hit are left untouched, and loading a day again changes nothing.
+    ``target`` is an existing table to carry on from.
     """
-    run = new_run_dir(spark, "user_touchpoints_load")
+    table = ChangeTable(target or f"{new_run_dir(spark, 'user_touchpoints_load')}/user_touchpoints", _first_and_last)
     events = between_days(read_table(spark, base, "web_events"), "event_time", start, end)
-    staged = stage_by_period(_touchpoints(events.withColumn("date", utc_date("event_time")), "date"), f"{run}/touches")
-    table = staged.drop("date").where("false")
-    schema = table.schema
-    if target:
-        table.write.mode("ignore").parquet(target)
-        table = read_stored(spark, target, schema)
-    for day in day_range(start, end):
-        today = staged.where(F.col("date") == F.lit(day)).drop("date")
-        table = write_and_read(upsert(table, today, ["user_id"], LAST_COLUMNS, newest=LAST_COLUMNS), f"{run}/{day}")
-    return write_and_read(table, target) if target else table
+    table.write(_touchpoints(events.withColumn("date", utc_date("event_time")), "date"), start, end)
+    return table.read(spark)
+
+
+def _first_and_last(touches: DataFrame) -> DataFrame:
+    """One row per user from touchpoints of several stretches of time."""
+    ends = touches.groupBy("user_id").agg(F.min(F.struct(*FIRST_COLUMNS)).alias("a"), F.max(F.struct(*LAST_COLUMNS)).alias("z"))
+    return ends.select("user_id", "a.*", "z.*")
 
 
 def acquisition_channel_trend(spark: SparkSession, base: str) -> DataFrame:

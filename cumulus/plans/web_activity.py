@@ -9,14 +9,17 @@ without the loop; reports read either.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cumulus.operators.activity import active_days, daily_counts
+from cumulus.functions.dates import utc_date
+from cumulus.operators.activity import active_days, after_each, between_days, daily_counts, daily_levels
 from cumulus.operators.datelists import (
     activity_metrics,
+    datelist_map_step,
     datelist_snapshot,
     datelist_step,
     datelist_to_bits,
@@ -134,12 +137,12 @@ def users_growth_accounting_load(
 
 def daily_growth_state_counts(spark: SparkSession, base: str) -> DataFrame:
     """Users per day in each daily lifecycle state."""
-    return state_counts(growth_snapshots(spark, base))
+    return state_counts(user_activity(spark, base, distinct=False), "user_id", END)
 
 
 def weekly_growth_state_counts(spark: SparkSession, base: str) -> DataFrame:
     """Users per day in each weekly lifecycle state."""
-    return state_counts(growth_snapshots(spark, base), "weekly_active_state")
+    return state_counts(user_activity(spark, base, distinct=False), "user_id", END, weekly=True)
 
 
 def retention_curve(spark: SparkSession, base: str) -> DataFrame:
@@ -218,6 +221,34 @@ def user_browser_cumulated_load(
     )
 
 
+DEVICE_MAP_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("device_activity_datelist", T.MapType(T.StringType(), T.ArrayType(T.DateType()))),
+        T.StructField("datelist_int", T.MapType(T.StringType(), T.LongType())),
+        T.StructField("date", T.DateType()),
+    ]
+)
+
+
+def user_devices_map_load(
+    spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END,
+    target: str | None = None,
+) -> DataFrame:
+    """One row per user and day with maps from browser type to the user's active
+    dates so far and to their 32-day bitmap.
+
+    ``target`` names an existing table to load into.
+    """
+    run = new_run_dir(spark, "user_devices_map_load")
+    staged = stage_by_period(browser_activity(spark, base, start, end), f"{run}/activity")
+    maps = ("device_activity_datelist", "datelist_int")
+    return load_periods(
+        spark, target or f"{run}/user_devices_map", DEVICE_MAP_SCHEMA, "date", day_range(start, end), _prev_day,
+        lambda prev, d: datelist_map_step(prev, staged.where(F.col("date") == F.lit(d)), "user_id", "browser_type", d, *maps),
+    )
+
+
 def user_datelist_int(spark: SparkSession, base: str) -> DataFrame:
     """32-day activity bitmap per user as of the last loaded day."""
     snap = datelist_snapshot(user_activity(spark, base, distinct=False), ["user_id"], END)
@@ -404,3 +435,39 @@ def host_activity_reduced_load(
         spark, "host_activity_reduced", staged, HOST_REDUCED_SCHEMA, ["host"],
         {"hit_array": "num_hits", "unique_visitors": "num_visitors"}, "bigint", start, end, target,
     )
+
+
+# Days over which a visitor counts once, the last one included.
+VISITOR_WINDOWS = {"daily_visitors": 1, "weekly_visitors": 7, "monthly_visitors": 32}
+
+
+def host_rolling_visitors(
+    spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END, target: str | None = None
+) -> DataFrame:
+    """Unique visitors per host in the day, week and month up to every date.
+
+    Each day's visitors are stored per host (in ``target``, a new table by
+    default), where a rerun day replaces only its own; all counts come from that
+    table.  Daily counts can't be added up, so a visit counts from its day until
+    the window has passed or the visitor's next visit takes over.
+    """
+    target = target or f"{new_run_dir(spark, 'host_rolling_visitors')}/host_visitors"
+    events = between_days(_events(spark, base), "event_time", start, end)
+    visits = events.select("host", "user_id", utc_date("event_time").alias("date")).distinct()
+    stored = stage_by_period(visits, target)
+    return rolling_visitors(stored.where(F.col("date") <= F.lit(end)), end)
+
+
+def rolling_visitors(visits: DataFrame, end: _dt.date, windows: Mapping[str, int] = VISITOR_WINDOWS) -> DataFrame:
+    """``(host, date, ...)`` with the distinct visitors in each window, from
+    distinct ``visits(host, user_id, date)``; null users only show that a host
+    had hits."""
+    known = visits.where("user_id IS NOT NULL").groupBy("host", "user_id").agg(F.sort_array(F.collect_list("date")).alias("days"))
+
+    def changes(day, after, gap):
+        step = lambda at, name, n: F.struct(at.alias("date"), *[F.lit(n if m == name else 0).alias(m) for m in windows])
+        return F.array(*[s for name, days in windows.items() for s in (step(day, name, 1), step(F.least(F.date_add(day, days), after), name, -1))])
+
+    each = known.select("host", F.explode(F.flatten(after_each(F.col("days"), end, changes))).alias("c")).select("host", "c.*")
+    hosts = visits.groupBy("host").agg(F.min("date").alias("date")).select("*", *[F.lit(0).alias(m) for m in windows])
+    return daily_levels(each.unionByName(hosts), ["host"], list(windows), end)

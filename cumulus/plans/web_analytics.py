@@ -3,8 +3,6 @@ funnels, dashboards, referrer trends and the button-color experiment."""
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,12 +76,6 @@ def user_device_hits(spark: SparkSession, base: str, target: str | None = None)
     return write_and_read(_user_device_hits(_events(spark, base)), target)
 
 
-@functools.cache
-def _stored_pairs(spark: SparkSession, base: str) -> DataFrame:
-    """The user-device table of a session, written when a list first needs it."""
-    return user_device_hits(spark, base)
-
-
 def _lists(pairs: DataFrame, by: str, other: str, max_name: str, list_name: str) -> DataFrame:
     return pairs.groupBy(by).agg(
         F.sum("num_hits").alias("total_hits"),
@@ -95,16 +87,16 @@ def _lists(pairs: DataFrame, by: str, other: str, max_name: str, list_name: str)
 def user_device_lists(spark: SparkSession, base: str, pairs: DataFrame | None = None) -> DataFrame:
     """Per user: total and largest per-device hits and the devices used.
 
-    Reads ``pairs``, a stored result of :func:`user_device_hits`; by default the
-    one that both lists of a session share.
+    Reads ``pairs``, a stored result of :func:`user_device_hits`, which is
+    written first by default; pass the same one to both lists to share it.
     """
-    return _lists(pairs or _stored_pairs(spark, base), "user_id", "device_id", "max_device_hits", "device_ids")
+    return _lists(pairs or user_device_hits(spark, base), "user_id", "device_id", "max_device_hits", "device_ids")
 
 
 def device_user_lists(spark: SparkSession, base: str, pairs: DataFrame | None = None) -> DataFrame:
     """Per device: total and largest per-user hits and its users, from the same
-    table as :func:`user_device_lists`."""
-    return _lists(pairs or _stored_pairs(spark, base), "device_id", "user_id", "max_user_hits", "user_ids")
+    kind of table as :func:`user_device_lists`."""
+    return _lists(pairs or user_device_hits(spark, base), "device_id", "user_id", "max_user_hits", "user_ids")
 
 
 def signup_funnel(spark: SparkSession, base: str) -> DataFrame:

@@ -43,6 +43,19 @@ def merge_sessions(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
     ).drop("_n")
 
 
+def join_over_midnight(parts: DataFrame, keys: Sequence[str], day: str, gap: str = "5 minutes") -> DataFrame:
+    """Whole sessions from ``parts`` that were cut at midnight, ``day`` by day.
+
+    Only parts that end within ``gap`` of their day's end, or begin within it of
+    its start, can belong to a longer session; all others pass as they are,
+    without a shuffle.
+    """
+    midnight = F.to_timestamp_ltz(F.concat(F.col(day).cast("string"), F.lit(" 00:00:00+00:00")))
+    edge = (F.col("session_start") <= midnight + F.expr(f"INTERVAL {gap}")) | (F.col("session_end") >= midnight + F.expr("INTERVAL 24 HOURS"))
+    names = [*keys, "session_start", "session_end", "num_events"]
+    return parts.where(~edge).select(*names).union(merge_sessions(parts.where(edge), keys).select(*names))
+
+
 def session_stats(sessions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Session count and mean events per session per group."""
     return sessions.groupBy(*by).agg(

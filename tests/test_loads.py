@@ -7,7 +7,7 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
-from cumulus.operators.datelists import datelist_backfill
+from cumulus.operators.datelists import datelist_backfill, datelist_snapshot, datelist_to_bits
 from cumulus.operators.monthly import hit_array_snapshot, month_arrays
 from cumulus.plans import actors, players
 from cumulus.plans import web_activity as W
@@ -203,16 +203,15 @@ def test_busy_partition_values_are_written_by_several_tasks(spark, scratch):
     assert len(glob.glob(f"{scratch}/buckets/*.parquet")) == 16
 
 
-def test_device_lists_share_one_stored_table(spark, tiny, monkeypatch):
+def test_device_lists_follow_their_input_and_share_a_table(spark, tiny, scratch):
     from cumulus.plans import web_analytics as A
 
-    A._stored_pairs.cache_clear()
-    written = []
-    monkeypatch.setattr(A, "write_and_read", lambda df, path: written.append(path) or write_and_read(df, path))
-    A.user_device_lists(spark, tiny).count()
-    A.device_user_lists(spark, tiny).count()
-    assert len(written) == 1
-    A._stored_pairs.cache_clear()
+    events = spark.read.parquet(f"{tiny}/web_events.parquet").where("user_id IS NOT NULL AND device_id IS NOT NULL")
+    total = lambda df: df.agg(F.sum("total_hits")).first()[0]
+    for n in (100, 70):
+        events.limit(n).write.mode("overwrite").parquet(f"{scratch}/web_events.parquet")
+        pairs = A.user_device_hits(spark, scratch)
+        assert total(A.user_device_lists(spark, scratch)) == total(A.device_user_lists(spark, scratch, pairs)) == n
 
 
 def test_touchpoints_upserted_by_day_equal_one_pass(spark, tiny, scratch):
@@ -225,3 +224,49 @@ def test_touchpoints_upserted_by_day_equal_one_pass(spark, tiny, scratch):
     before = sorted(map(str, full.collect()))
     day = START + dt.timedelta(days=1)
     assert sorted(map(str, Q.user_touchpoints_load(spark, tiny, day, day, target=target).collect())) == before
+
+
+def test_touchpoint_states_are_merged_now_and_then(spark, tiny, scratch, monkeypatch):
+    from cumulus.plans import acquisition as Q
+    from cumulus.sources import changes
+
+    monkeypatch.setattr(changes, "COMPACT_AFTER", 2)
+    target = f"{scratch}/touchpoints"
+    for day in day_range(START, END):
+        Q.user_touchpoints_load(spark, tiny, day, day, target=target)
+    same(Q.user_touchpoints_load(spark, tiny, START, START, target=target), Q.user_touchpoints(spark, tiny, START, END))
+    assert len(glob.glob(f"{target}/states/until=*")) == 2
+    # A day stores a row for each user it saw, not one for every user so far.
+    seen = W.user_activity(spark, tiny, END, END).count()
+    assert spark.read.parquet(f"{target}/changes/date={END}").count() == seen
+
+
+def test_maps_hold_the_rows_of_the_browser_table(spark, tiny):
+    maps = W.user_devices_map_load(spark, tiny, START, END)
+    assert maps.groupBy("user_id", "date").count().where("count > 1").count() == 0
+    rows = maps.select("user_id", F.explode("device_activity_datelist").alias("browser_type", "dates_active"), "date")
+    activity = W.browser_activity(spark, tiny, START, END)
+    same(rows, datelist_backfill(activity, ["user_id", "browser_type"], END).select(*rows.columns))
+    bits = maps.where(F.col("date") == F.lit(END)).select("user_id", F.explode("datelist_int").alias("browser_type", "datelist_int"))
+    snap = datelist_to_bits(datelist_snapshot(activity, ["user_id", "browser_type"], END), "dates_active", END)
+    same(bits, snap.select(*bits.columns))
+
+
+def test_states_counted_by_stretches_equal_one_row_per_user_and_day(spark, odd):
+    growth = W.growth_snapshots(spark, odd)
+    for state, job in (("daily_active_state", W.daily_growth_state_counts), ("weekly_active_state", W.weekly_growth_state_counts)):
+        same(job(spark, odd), growth.groupBy("date", state).agg(F.count("*").alias("num_users")))
+
+
+def test_rolling_visitors_equal_distinct_counts_and_reruns_replace_a_day(spark, odd, scratch):
+    got = W.host_rolling_visitors(spark, odd, target=f"{scratch}/visitors")
+    visits = spark.read.parquet(f"{scratch}/visitors")
+    hosts = visits.groupBy("host").agg(F.min("date").alias("first")).select("host", F.explode(F.sequence("first", F.lit(W.END))).alias("day"))
+    back = F.datediff("day", "date")
+    distinct = [F.count_distinct(F.when(back < n, F.col("user_id"))).alias(m) for m, n in W.VISITOR_WINDOWS.items()]
+    want = hosts.join(visits, "host").where(back.between(0, 31)).groupBy("host", "day").agg(*distinct)
+    found = got.where("monthly_visitors > 0").withColumnRenamed("date", "day")
+    same(found, want.where("monthly_visitors > 0").select(*found.columns))
+    assert got.count() == hosts.count()
+    day = dt.date(2023, 2, 27)
+    same(W.host_rolling_visitors(spark, odd, day, day, f"{scratch}/visitors"), W.host_rolling_visitors(spark, odd, W.START, day))

@@ -12,7 +12,7 @@ from cumulus.streaming import jobs as streams
 MODULES = (web_activity, web_analytics, games, graph, layout, matches, players, actors, streams)
 WINDOWED = {
     "users_cumulated_load", "hosts_cumulated_load", "user_browser_cumulated_load", "users_growth_accounting_load",
-    "monthly_user_site_hits_load", "array_metrics_load", "host_activity_reduced_load",
+    "monthly_user_site_hits_load", "array_metrics_load", "host_activity_reduced_load", "user_devices_map_load",
 }
 
 
