@@ -11,6 +11,9 @@ IPV4_PATTERN = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
 # Plain decimal numbers, parted by colons.
 MINUTES_PATTERN = r"^\s*[0-9]+(\.[0-9]+)?\s*(:\s*[0-9]+(\.[0-9]+)?\s*)*\z"
 
+# Days, hours, minutes and seconds; only seconds may have decimals.
+DURATION_PATTERN = r"^P(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+(?:\.[0-9]+)?)S)?)?\z"
+
 
 def parse_minutes(text: Column | str) -> Column:
     """Minutes played from ``MM:SS`` text as a DOUBLE.
@@ -27,6 +30,14 @@ def parse_minutes(text: Column | str) -> Column:
     return F.when(col.rlike(MINUTES_PATTERN), minutes)
 
 
+def duration_seconds(text: Column | str) -> Column:
+    """Seconds of an ISO-8601 duration of days, hours, minutes and seconds, such
+    as ``PT12M43.344S``; 0 for NULL and any other text."""
+    col = F.col(text) if isinstance(text, str) else text
+    part = lambda i: F.coalesce(F.regexp_extract(col, DURATION_PATTERN, i).try_cast("double"), F.lit(0.0))
+    return part(1) * 86400 + part(2) * 3600 + part(3) * 60 + part(4)
+
+
 def ipv4_to_long(ip: Column | str) -> Column:
     """IPv4 text to a*2^24 + b*2^16 + c*2^8 + d; NULL unless four octets 0-255."""
     col = F.col(ip) if isinstance(ip, str) else ip

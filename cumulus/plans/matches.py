@@ -13,10 +13,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cumulus.functions.dates import month_start, utc_date
+from cumulus.functions.text import duration_seconds
 from cumulus.operators.facts import deduplicate
 from cumulus.operators.layout import file_stats, write_bucketed
 from cumulus.operators.reports import leaders
-from cumulus.sources.storage import materialize, new_run_dir
+from cumulus.sources.storage import materialize, new_run_dir, write_and_read
 from cumulus.sources.tables import read_table
 
 KILLING_SPREE = "Killing Spree"
@@ -136,3 +138,27 @@ def match_layout_compare(spark: SparkSession, base: str) -> DataFrame:
     stats = file_stats(written).withColumnRenamed("table_name", "sort_order")
     # One row per candidate, so ranking them in a single window is cheap.
     return stats.withColumn("size_rank", F.rank().over(Window.orderBy("total_bytes", "sort_order")))
+
+
+def match_exploration_dashboard(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Monthly matches, appearances, kills, deaths, medals and playing time by
+    mode, playlist and map; written to ``target`` (a new table by default).
+
+    All measures add up, so a dashboard may filter and sum the rows freely.
+    """
+    largest = lambda c: F.coalesce(F.max(c), F.lit(0))
+    players = read_table(spark, base, "match_details").groupBy(MATCH_KEY, "player_gamertag")
+    players = players.agg(largest("player_total_kills").alias("kills"), largest("player_total_deaths").alias("deaths")).groupBy(MATCH_KEY)
+    players = players.agg(F.count("*").alias("appearances"), F.sum("kills").alias("kills"), F.sum("deaths").alias("deaths"))
+    medals = read_table(spark, base, "medals_matches_players").groupBy(MATCH_KEY).agg(F.sum("count").alias("medals"))
+    matches = read_table(spark, base, "matches")
+    names = matches.groupBy("mapid").agg(F.min("map_name").alias("map_name"))
+    by = ["month_start", "game_mode", "playlist_id", "mapid"]
+    rows = matches.drop("map_name").join(players, MATCH_KEY, "left").join(medals, MATCH_KEY, "left")
+    rows = rows.withColumns({"month_start": month_start(utc_date("completion_date")), "play_seconds": duration_seconds("match_duration")})
+    measures = ["appearances", "kills", "deaths", "medals"]
+    table = rows.groupBy(*by).agg(
+        F.count("*").alias("matches"), *[F.coalesce(F.sum(m), F.lit(0)).cast("long").alias(m) for m in measures], F.sum("play_seconds").alias("play_seconds")
+    )
+    table = table.join(names, "mapid").select(*by, "map_name", "matches", *measures, "play_seconds")
+    return write_and_read(table, target or f"{new_run_dir(spark, 'match_exploration_dashboard')}/match_exploration_dashboard")

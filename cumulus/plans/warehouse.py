@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cumulus.operators.facts import deduplicate
 from cumulus.operators.layout import write_bucketed
-from cumulus.plans.games import games_once
+from cumulus.plans.games import BOX_KEY, box_scores, games_once
+from cumulus.plans.players import players_scd_backfill
 from cumulus.sources.storage import new_run_dir, read_stored, write_and_read, write_partitions
 from cumulus.sources.tables import read_table
 
@@ -102,3 +103,14 @@ def warehouse_orphan_check(spark: SparkSession, base: str) -> DataFrame:
         F.count("orphan").alias("orphan_keys"),
     )
     return links.join(report, names, "left").fillna(0)
+
+
+def box_scores_with_scoring_class(spark: SparkSession, base: str) -> DataFrame:
+    """Every box score with the scoring class its player brought into the season,
+    from the players' type 2 history; NULL in a player's first season."""
+    games = games_once(spark, base).select("game_id", "season")
+    points = F.max(F.when(~F.isnan("pts"), F.col("pts"))).alias("pts")
+    scores = box_scores(spark, base).groupBy(*BOX_KEY).agg(F.min(F.trim("player_name")).alias("player_name"), points).join(games, "game_id")
+    history = players_scd_backfill(spark, base).select(F.col("player_name").alias("_name"), "scoring_class", F.col("is_active").alias("was_active"), "start_season", "end_season")
+    at = (F.col("player_name") == F.col("_name")) & (F.col("season") - 1).between(F.col("start_season"), F.col("end_season"))
+    return scores.join(history, at, "left").select(*BOX_KEY, "player_name", "season", "pts", "scoring_class", "was_active")
