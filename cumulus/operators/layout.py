@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.sources.storage import read_stored
@@ -65,3 +65,32 @@ def file_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def range_rank(df: DataFrame, column: str, bits: int) -> Column:
+    """The place of a value among up to ``2 ** bits`` ranges that hold about
+    equally many rows of ``df``; NULL comes first."""
+    ranges = df.select(column).repartitionByRange(1 << bits, column).groupBy(F.spark_partition_id()).agg(F.min(column).alias("low"))
+    # One row per range, so collecting them is cheap.
+    lows = sorted({r.low for r in ranges.collect() if r.low is not None})
+    known = F.array(*[F.lit(low) for low in lows]) if lows else F.array()
+    return F.when(F.col(column).isNull(), 0).otherwise(F.size(F.filter(known, lambda low: low <= F.col(column))))
+
+
+def interleave(ranks: Sequence[Column], bits: int) -> Column:
+    """One number from the bits of several ranks taken in turn, highest first.
+
+    Rows close in this order are close in every rank, so files cut from it span
+    a small range of each column, not of the first one only.
+    """
+    bit = lambda rank, b, at: F.shiftleft(F.shiftright(rank.cast("long"), b).bitwiseAND(F.lit(1).cast("long")), at)
+    parts = [bit(rank, b, b * len(ranks) + len(ranks) - 1 - i) for b in range(bits + 1) for i, rank in enumerate(ranks)]
+    return sum(parts[1:], parts[0])
+
+
+def share_opened(stored: DataFrame, rank: Column) -> float:
+    """The share of a table's files that a filter on one value must open on
+    average, as the files' smallest and largest values tell."""
+    files = stored.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.min(rank).alias("low"), F.max(rank).alias("high"))
+    found = files.agg(F.avg(F.col("high") - F.col("low") + 1).alias("span"), F.min("low").alias("low"), F.max("high").alias("high")).first()
+    return found.span / (found.high - found.low + 1) if found.span else 0.0

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cumulus.functions.dates import month_start, utc_date
 from cumulus.functions.text import duration_seconds
 from cumulus.operators.facts import deduplicate
-from cumulus.operators.layout import file_stats, write_bucketed
+from cumulus.operators.layout import file_stats, interleave, range_rank, share_opened, write_bucketed
 from cumulus.operators.reports import leaders
 from cumulus.sources.storage import materialize, new_run_dir, write_and_read
 from cumulus.sources.tables import read_table
@@ -140,6 +140,39 @@ def match_layout_compare(spark: SparkSession, base: str) -> DataFrame:
     return stats.withColumn("size_rank", F.rank().over(Window.orderBy("total_bytes", "sort_order")))
 
 
+# Columns by which match facts are filtered, and the files each layout is cut into.
+FILTERED = ["playlist_id", "mapid"]
+LAYOUT_FILES, RANK_BITS = 16, 6
+
+
+def match_layout_pruning(spark: SparkSession, base: str) -> DataFrame:
+    """Write the match facts sorted across files in several orders, and compare
+    their size and the share of files that a filter on one playlist, or on one
+    map, must open.
+
+    A sort by columns in turn serves the first one only; interleaving the bits of
+    their ranks serves both.  Best layouts come first in ``open_rank``.
+    """
+    facts = materialize(player_match_facts(*[read_table(spark, base, t) for t in ("match_details", "matches", "medals_matches_players")]))
+    ranks = {c: range_rank(facts, c, RANK_BITS) for c in FILTERED}
+    orders = {name: [F.col(c) for c in columns] for name, columns in LAYOUT_CANDIDATES.items() if columns}
+    orders["interleaved"] = [interleave(list(ranks.values()), RANK_BITS)]
+    run = new_run_dir(spark, "match_layout_pruning")
+    written, opened = {}, []
+    for name, order in orders.items():
+        # The match breaks ties, so that files come out equal in size.
+        laid = facts.repartitionByRange(LAYOUT_FILES, *order, MATCH_KEY).sortWithinPartitions(*order, MATCH_KEY)
+        path = f"{run}/{name.replace(',', '__')}"
+        laid.write.mode("overwrite").parquet(path)
+        written[name] = spark.read.schema(facts.schema).parquet(path)
+        opened.append((name, *[share_opened(written[name], rank) for rank in ranks.values()]))
+    shares = spark.createDataFrame(opened, "sort_order string, " + ", ".join(f"opened_by_{c} double" for c in FILTERED))
+    table = file_stats(written).withColumnRenamed("table_name", "sort_order").join(shares, "sort_order")
+    both = sum((F.col(f"opened_by_{c}") for c in FILTERED[1:]), F.col(f"opened_by_{FILTERED[0]}"))
+    # One row per layout, so ranking them in a single window is cheap.
+    return table.withColumn("open_rank", F.rank().over(Window.orderBy(both, "sort_order")))
+
+
 def match_exploration_dashboard(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Monthly matches, appearances, kills, deaths, medals and playing time by
     mode, playlist and map; written to ``target`` (a new table by default).

@@ -270,3 +270,26 @@ def test_rolling_visitors_equal_distinct_counts_and_reruns_replace_a_day(spark,
     assert got.count() == hosts.count()
     day = dt.date(2023, 2, 27)
     same(W.host_rolling_visitors(spark, odd, day, day, f"{scratch}/visitors"), W.host_rolling_visitors(spark, odd, W.START, day))
+
+
+def test_profit_loaded_by_day_equals_one_load(spark, tiny, scratch):
+    from cumulus.plans import profit as P
+
+    target = f"{scratch}/profit"
+    for day in [*day_range(START, END), START + dt.timedelta(days=1)]:
+        got = P.user_daily_profit_load(spark, tiny, day, day, target)
+    same(got, P.user_daily_profit_load(spark, tiny, START, END))
+
+
+def test_interleaved_files_serve_filters_on_either_column(spark, tiny):
+    from cumulus.operators.layout import interleave
+    from cumulus.plans import matches
+
+    pairs = spark.range(64).select((F.col("id") % 8).alias("a"), (F.col("id") / 8).cast("int").alias("b"))
+    order = {r.z: (r.a, r.b) for r in pairs.withColumn("z", interleave([F.col("a"), F.col("b")], 3)).collect()}
+    assert sorted(order) == list(range(64)) and [order[i] for i in range(4)] == [(0, 0), (0, 1), (1, 0), (1, 1)]
+    found = {r.sort_order: r for r in matches.match_layout_pruning(spark, tiny).collect()}
+    one, both = found["playlist_id"], found["interleaved"]
+    assert one.opened_by_playlist_id < both.opened_by_playlist_id < 0.9
+    assert both.opened_by_mapid < one.opened_by_mapid
+    assert both.open_rank == 1
