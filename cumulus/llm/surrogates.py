@@ -20,6 +20,38 @@ TITLES = {
     "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Signora", "госпожа", "Госпожа"],
     "n": ["Mx", "Dr", "Prof", "доктор", "Доктор"],
 }
+#: Common given names by language and gender.  Names that are plain words as well
+#: (Mark, Rose, Will) are left out, as a full name is recognised by its first word.
+GIVEN_NAMES = {
+    "en": {
+        "m": "James John Robert Michael David William Richard Joseph Charles Christopher Daniel Matthew Anthony Steven Andrew Kevin Brian George Edward Peter Henry",
+        "f": "Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Lisa Nancy Margaret Emily Michelle Amanda Laura Rachel Helen Jane Alice",
+    },
+    "fr": {
+        "m": "Jean Pierre Michel Philippe Alain Nicolas Christophe Laurent Frédéric François Julien Antoine Guillaume Jacques Louis",
+        "f": "Marie Nathalie Isabelle Sylvie Catherine Françoise Valérie Christine Céline Émilie Chloé Camille Aurélie Hélène Sophie",
+    },
+    "de": {
+        "m": "Thomas Andreas Stefan Wolfgang Klaus Jürgen Hans Uwe Matthias Markus Tobias Sebastian Florian Lukas Karl",
+        "f": "Anna Ursula Monika Petra Sabine Renate Katharina Claudia Birgit Heike Stefanie Julia Lena Greta Johanna",
+    },
+    "es": {
+        "m": "José Antonio Juan Manuel Francisco Luis Javier Carlos Miguel Alejandro Pedro Pablo Sergio Fernando Jorge",
+        "f": "María Maria Carmen Ana Isabel Josefa Lucía Cristina Marta Elena Paula Raquel Beatriz Teresa Sofía",
+    },
+    "ru": {
+        "m": "Александр Сергей Дмитрий Андрей Алексей Иван Михаил Николай Владимир Павел",
+        "f": "Анна Мария Елена Ольга Наталья Татьяна Ирина Екатерина Светлана Юлия",
+    },
+}
+#: Languages in which two names commonly follow a given name.
+TWO_SURNAMES = {"es", "ru"}
+#: Words that turn a person's name before them into that of a place or thing.
+NAMED_AFTER = (
+    "Street Avenue Road Square Park Bridge Station Airport University College School Hospital Church County Island River Lake Foundation Institute Prize Award "
+    "License Platz Universität Stiftung Schule Monday Tuesday Wednesday Thursday Friday Saturday Sunday"
+)
+
 _TITLE = "(?:" + "|".join(sorted((t for names in TITLES.values() for t in names), key=len, reverse=True)) + r")\.?"
 
 _GAP = r"[ .()/-]{0,3}"
@@ -35,6 +67,12 @@ PHONES = {
     "after a word for it": r"(?<=(?iu:phone|fono?|t[eé]l|fax|mobile?|m[oó]vil|handy|portable|whatsapp)[.:]{0,2} ?)\d{7,12}",
 }
 
+#: A word of a name, with initials and particles before it.
+_WORD = (
+    r"(?:(?: \p{Lu}(?:\.(?:-?\p{Lu}\.)*+)?(?= )| (?:van|von|zu|de|del|della|di|da|du|der|den|la|le)){0,3}+"
+    rf" (?!(?:{'|'.join(NAMED_AFTER.split())})(?!\p{{L}}))(?=\p{{Lu}}['’]?\p{{L}})\p{{Lu}}\p{{L}}*+(?:['’-](?![sS](?!\p{{L}}))\p{{L}}++)*+)"
+)
+
 #: What counts as personal data, by type; of overlapping finds the first wins.
 PATTERNS = {
     "email": r"(?<![\w.+%-])[\w.+%-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
@@ -43,9 +81,21 @@ PATTERNS = {
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<![\w-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\w-])",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
-    "name": rf"(?<!\w){_TITLE}(?: \p{{Lu}}\p{{L}}*+(?:['’-](?![sS](?!\p{{L}}))\p{{L}}++)*+){{1,3}}",
+    "name": rf"(?<!\w){_TITLE}{_WORD}{{1,3}}",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+
+
+def _listed(given_names: dict[str, dict[str, str]], gender: str = "mf", two_surnames: bool | None = None) -> list[str]:
+    """The given names of a gender, or of languages with one or two surnames."""
+    chosen = [names for language, names in given_names.items() if two_surnames in (None, language in TWO_SURNAMES)]
+    return sorted({name for names in chosen for g in gender for name in names.get(g, "").split()})
+
+
+def patterns(given_names: dict[str, dict[str, str]] = GIVEN_NAMES) -> dict[str, str]:
+    """``PATTERNS`` and full names that start with one of ``given_names``."""
+    several = [(_listed(given_names, two_surnames=two), surnames) for two, surnames in ((False, 1), (True, 2))]
+    full = "|".join(rf"(?:{'|'.join(names)})(?!\p{{L}})(?:-\p{{Lu}}\p{{L}}++)?(?: (?:{'|'.join(names)})(?!\p{{L}}))?{_WORD}{{1,{n}}}" for names, n in several if names)
+    return PATTERNS | ({"full name": rf"(?<![\p{{L}}\p{{N}}_-])(?<!(?:San|Santa|Saint|Sankt|St\.?) )(?:{full})"} if full else {})
 
 #: What a phone number's surrogate keeps: its country code, or the 0 before an area code.
 PREFIX = r"^(?:(?:\+|00)(?:\d{1,3}(?!\d)|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|0)?"
@@ -133,25 +183,46 @@ def surrogate(kind: Column, value: Column, tries: Column, key: str) -> Column:
     )
 
 
-def entity_parts(entity: Column) -> Column:
-    """What of an entity is replaced, in order: ``array<struct<kind,value>>``.
+def entity_parts(entity: Column, given_names: dict[str, dict[str, str]] = GIVEN_NAMES) -> Column:
+    """What of an entity is replaced: ``array<struct<i,kind,value>>``.
 
-    A name gives one part for every word after its title, so that a surname
-    is replaced alike with and without given names.
+    A name gives one part for every given name and surname, with its place
+    among the words, so that each is replaced alike wherever it stands.
     """
     # So few digits are a phone number only by the word before them.
     kind = F.when(entity.rlike(r"^\d{7,12}$"), "phone")
-    for name, pattern in PATTERNS.items():
+    for name, pattern in patterns(given_names).items():
         kind = kind.when(entity.rlike(f"^(?:{pattern})$"), name)
-    script = F.when(entity.rlike(r" \p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    gender = F.lit("n")
-    title = F.regexp_replace(F.substring_index(entity, " ", 1), r"\.$", "")
-    for code in ("m", "f"):
-        gender = F.when(title.isin(TITLES[code]), code).otherwise(gender)
-    words = F.slice(F.split(entity, " "), 2, 3)
-    role = lambda i: F.when(i == F.size(words) - 1, "surname").otherwise(gender)
-    names = F.transform(words, lambda w, i: F.struct(F.concat_ws(" ", script, role(i)).alias("kind"), F.lower(w).alias("value")))
-    return F.when(kind == "name", names).otherwise(F.array(F.struct(kind.alias("kind"), entity.alias("value"))))
+    script = F.when(entity.rlike(r"\p{IsCyrillic}$"), "cyrillic").otherwise("latin")
+    words = F.split(entity, " ")
+    title = F.regexp_replace(words[0], r"\.$", "")
+    is_title = title.isin(sum(TITLES.values(), []))
+    first = F.when(is_title, 1).otherwise(0)
+    listed = {g: F.array(*map(F.lit, _listed(given_names, g) or [""])) for g in "mf"}
+    forename = lambda w: F.substring_index(w, "-", 1)
+    gender = lambda w: (
+        F.when(title.isin(TITLES["m"]), "m").when(title.isin(TITLES["f"]), "f")
+        .when(F.array_contains(listed["m"], forename(w)), "m").when(F.array_contains(listed["f"], forename(w)), "f").otherwise("n")
+    )
+    given = lambda w, i: (i < F.size(words) - 1) & ((i == first) | F.array_contains(F.concat(*listed.values()), forename(w)))
+    role = lambda w, i: F.when(given(w, i), gender(w)).otherwise("surname")
+    names = F.transform(words, lambda w, i: F.struct(i.alias("i"), F.concat_ws(" ", script, role(w, i)).alias("kind"), F.lower(w).alias("value")))
+    names = F.filter(names, lambda n: (n["i"] >= first) & words[n["i"]].rlike(r"^\p{Lu}['’]?\p{L}"))
+    whole = F.array(F.struct(F.lit(0).alias("i"), kind.alias("kind"), entity.alias("value")))
+    return F.when(kind.isin("name", "full name"), names).otherwise(whole)
+
+
+def _renamed(name: Column, parts: Column, key: str) -> Column:
+    """``name`` with the words that ``parts(i, surrogate)`` tell replaced, and
+    initials by other letters; titles and particles stay."""
+    news = F.map_from_entries(F.transform(parts, lambda p: F.struct(p["i"], p["surrogate"])))
+
+    def new(word: Column, i: Column) -> Column:
+        initials = F.upper(_same_form(word, F.sha2(F.concat_ws("\x1f", F.lit(key), name), 512)))
+        found = F.when(word.rlike(r"^\p{Lu}{2,}$"), F.upper(news[i])).otherwise(news[i])
+        return F.coalesce(found, F.when(word.rlike(r"^\p{Lu}(?:$|\.)"), initials), word)
+
+    return F.array_join(F.transform(F.split(name, " "), new), " ")
 
 
 def _later_mentions(text: Column, names: Column) -> Column:
@@ -192,31 +263,32 @@ def assign_surrogates(parts: DataFrame, key: str) -> DataFrame:
     return settled.select("kind", "value", "surrogate")
 
 
-def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def replace_personal_data(
+    docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text", given_names: dict[str, dict[str, str]] = GIVEN_NAMES
+) -> DataFrame:
     """``(id_col, text, n_entities)``: every document with surrogates in place.
 
-    Null texts stay null and count no entities; texts without personal data
-    come back unchanged.  Once a title has told a name, the document's other
-    mentions of it are replaced too, but not counted.  Repeated rows are kept, and other columns are ignored.
+    People are found by a title before their name, or by one of ``given_names``
+    before a surname.  Once a name is known, the document's other mentions of
+    it are replaced too, but not counted.  Null texts stay null and count no
+    entities; texts without personal data come back unchanged.  Repeated rows
+    are kept, and other columns are ignored.
     """
+    anything = "|".join(f"(?:{p})" for p in patterns(given_names).values())
     rows = docs.select(id_col, docs[text_col].alias("text")).withColumn("row", F.xxhash64(id_col, "text"))
-    found = rows.select("row", F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("at", "entity")).distinct()
+    found = rows.select("row", F.posexplode(F.regexp_extract_all("text", F.lit(anything), F.lit(0))).alias("at", "entity")).distinct()
     found = materialize(found)
-    entities = found.select("entity").distinct().select("entity", F.posexplode(entity_parts(F.col("entity"))).alias("i", "part"))
-    entities = materialize(entities.select("entity", "i", "part.*"))
+    entities = found.select("entity").distinct().select("entity", F.explode(entity_parts(F.col("entity"), given_names)).alias("part"))
+    entities = materialize(entities.select("entity", "part.*"))
     replaced = entities.join(assign_surrogates(entities.select("kind", "value"), key), ["kind", "value"])
     replaced = replaced.groupBy("entity").agg(F.sort_array(F.collect_list(F.struct("i", "surrogate", "kind", "value"))).alias("parts"), F.first("kind").alias("kind"))
     named = F.col("kind").contains(" ")
-    joined = F.array_join(F.col("parts.surrogate"), " ")
-    upper = F.col("entity").rlike(r" \p{Lu}{2,}$")
-    joined = F.when(named, F.concat_ws(" ", F.substring_index("entity", " ", 1), F.when(upper, F.upper(joined)).otherwise(joined))).otherwise(joined)
-    # Initials are no names to look for: "A" and "I" are words as well.
-    names = F.when(named, F.filter("parts", lambda p: F.length(p["value"]) > 1))
-    names = F.transform(names, lambda p: F.struct(p["value"].alias("value"), p["kind"].alias("kind"), p["surrogate"].alias("surrogate")))
-    by_row = found.join(replaced.select("entity", joined.alias("new"), names.alias("names")), "entity").groupBy("row").agg(
+    new = F.when(named, _renamed(F.col("entity"), F.col("parts"), key)).otherwise(F.col("parts")[0]["surrogate"])
+    names = F.when(named, F.transform("parts", lambda p: F.struct(p["value"].alias("value"), p["kind"].alias("kind"), p["surrogate"].alias("surrogate"))))
+    by_row = found.join(replaced.select("entity", new.alias("new"), names.alias("names")), "entity").groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct("at", "new"))).alias("news"), F.array_distinct(F.flatten(F.collect_list("names"))).alias("names")
     )
-    between = F.split("text", ANY)
+    between = F.split("text", anything)
     between = F.when(F.size("names") > 0, F.transform(between, lambda t: _later_mentions(t, F.col("names")))).otherwise(between)
     news = F.concat(F.col("news.new"), F.array(F.lit("")))
     rebuilt = F.array_join(F.flatten(F.zip_with(between, news, lambda a, b: F.array(a, b))), "")

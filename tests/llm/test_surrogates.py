@@ -93,3 +93,48 @@ def test_other_keys_and_empty_tables(spark):
     one, two = (sorted(map(str, surrogates.replace_personal_data(docs, k).collect())) for k in ("k", "l"))
     assert len(one) == 3 and one != two
     assert surrogates.replace_personal_data(docs.limit(0), "k").count() == 0
+
+
+# Made-up people, written {like this}, among words that aren't names.
+PEOPLE = [
+    "Yesterday {John} {Miller} met {Maria} {Jones} in Boston.",
+    "{Sarah} {O'Connor} and {Michael} {B}. {Turner} signed for Apache Software.",
+    "The report by {David} {Chen} was read on Monday. {Chen} agreed.",
+    "Dr. {Emily} {Watson-Hughes} works at King College; {Watson-Hughes} moved.",
+    "Mr. {J}. {Hargrove} called, and Herr von {Braunfels} answered.",
+    "{Xiomara} {Castellanos} wrote to {Priya} {Raman}.",
+    "Hier {Jean-Luc} {Moreau} a parlé avec {Sophie} {de} {Villers}.",
+    "Selon {Hélène} {Girard}, la France gagne.",
+    "Gestern hat {Thomas} {Bergmann} das Haus mit {Sabine} {Vogel} verkauft.",
+    "{Karl} {Lindner} sagte, {Lindner} und {Vogel} kommen.",
+    "Ayer {José} {García} {López} habló con {Lucía} {Fernández}.",
+    "Вчера {Иван} {Петрович} {Соколов} и {Ольга} {Белова} приехали.",
+    "{Jaromir} {Novak} won in Prague.",
+]
+PLAIN_TEXTS = [
+    "John Street is near Mary Park, and San Jose is far.",
+    "In James Bay the Apache License applies.",
+    "The King James Version of Santa Maria Island, by law.",
+    "Johnson Mary's lamb; Peterborough Cathedral; Annapolis Harbor.",
+    "Will Smithers come? Mark My Words. Rose Garden, May Day, Grace Period.",
+    "Der Hans im Glück und die Anna lesen Bücher.",
+]
+
+
+def test_names_without_a_title(spark):
+    texts = [re.sub("[{}]", "", t) for t in PEOPLE] + PLAIN_TEXTS
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "k").collect()}
+    words = lambda text: re.findall(r"[\w'’-]+", text)
+    names = [(i, w) for i, t in enumerate(PEOPLE) for w in re.findall("{(.+?)}", t) if w != "de"]
+    stayed = [(i, w) for i, w in names if w in words(got[i])]
+    others = [(i, w) for i, t in enumerate(PEOPLE) for w in words(re.sub("{.+?}", "", t))] + [(len(PEOPLE) + i, w) for i, t in enumerate(PLAIN_TEXTS) for w in words(t)]
+    changed = [(i, w) for i, w in others if w not in words(got[i])]
+    # Given names outside the list, and a surname alone in its document, stay.
+    assert {w for _, w in stayed} == {"Xiomara", "Castellanos", "Priya", "Raman", "Vogel", "Jaromir", "Novak"}
+    assert len(stayed) == 7 and len(names) == 48
+    # Places named after a person are told apart only by the words listed for them.
+    assert {w for _, w in changed} == {"James", "Bay", "Version"}
+    more = {"cs": {"m": "Jaromir"}, "hi": {"f": "Priya"}}
+    known = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "k", given_names=surrogates.GIVEN_NAMES | more).collect()}
+    assert not {"Jaromir", "Novak", "Priya", "Raman"} & {w for text in known.values() for w in words(text)}
