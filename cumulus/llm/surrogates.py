@@ -95,7 +95,7 @@ def patterns(given_names: dict[str, dict[str, str]] = GIVEN_NAMES) -> dict[str,
     """``PATTERNS`` and full names that start with one of ``given_names``."""
     several = [(_listed(given_names, two_surnames=two), surnames) for two, surnames in ((False, 1), (True, 2))]
     full = "|".join(rf"(?:{'|'.join(names)})(?!\p{{L}})(?:-\p{{Lu}}\p{{L}}++)?(?: (?:{'|'.join(names)})(?!\p{{L}}))?{_WORD}{{1,{n}}}" for names, n in several if names)
-    return PATTERNS | ({"full name": rf"(?<![\p{{L}}\p{{N}}_-])(?<!(?:San|Santa|Saint|Sankt|St\.?) )(?:{full})"} if full else {})
+    return PATTERNS | ({"full name": rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}_-])(?<!(?:San|Santa|Saint|Sankt|St\.?) )(?:{full})"} if full else {})
 
 #: What a phone number's surrogate keeps: its country code, or the 0 before an area code.
 PREFIX = r"^(?:(?:\+|00)(?:\d{1,3}(?!\d)|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|0)?"
