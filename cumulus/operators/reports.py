@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.functions.dates import utc_date
-from cumulus.sources.storage import materialize
 
 
 def leaders(df: DataFrame, measure: str, places: int = 1, by: Sequence[str] = (), place: str | None = None) -> DataFrame:
@@ -57,12 +56,12 @@ def funnel(
     Only hits with some later hit that day count.  Instead of the quadratic
     self-join, each (key, day) gets its last hit time and last goal time from
     one aggregate, joined back on (key, day): a hit counts when it is before
-    the last hit and converts when it is before the last goal hit.  The
-    distinct hits are stored in between, so the log is read once.
+    the last hit and converts when it is before the last goal hit.  Repeated
+    hits don't change those times, so they are taken from the log as it is.
     """
-    triples = events.where(F.col(key).isNotNull()).select(key, ts, step).distinct()
-    triples = materialize(triples.withColumn("_day", utc_date(ts)))
-    per_day = triples.groupBy(key, "_day").agg(
+    hits = events.where(F.col(key).isNotNull()).select(key, ts, step, utc_date(ts).alias("_day"))
+    triples = hits.distinct()
+    per_day = hits.groupBy(key, "_day").agg(
         F.max(ts).alias("_last"), F.max(F.when(F.col(step) == goal, F.col(ts))).alias("_last_goal")
     )
     j = triples.join(per_day, [key, "_day"])

@@ -6,13 +6,14 @@ import inspect
 import pytest
 from pyspark.sql import functions as F
 
-from cumulus.plans import actors, games, graph, layout, matches, players, web_activity, web_analytics
+from cumulus.plans import acquisition, actors, games, graph, layout, matches, players, profit, warehouse, web_activity, web_analytics
 from cumulus.streaming import jobs as streams
 
-MODULES = (web_activity, web_analytics, games, graph, layout, matches, players, actors, streams)
+MODULES = (web_activity, web_analytics, games, graph, layout, matches, players, actors, streams, acquisition, profit, warehouse)
 WINDOWED = {
     "users_cumulated_load", "hosts_cumulated_load", "user_browser_cumulated_load", "users_growth_accounting_load",
     "monthly_user_site_hits_load", "array_metrics_load", "host_activity_reduced_load", "user_devices_map_load",
+    "user_touchpoints_load",
 }
 
 
