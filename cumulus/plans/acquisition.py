@@ -31,18 +31,23 @@ CELL_SETTINGS = {
 DEFAULT_SETTINGS = {"button_color": "blue", "tasks": "odd"}
 
 
-def _touchpoints(events: DataFrame, *by: str) -> DataFrame:
-    """First and last hit per user; of simultaneous hits the smallest and
-    largest by url, host and referrer, NULL first."""
+def _touchpoints(events: DataFrame) -> DataFrame:
+    """First and last hit per user and day; of simultaneous hits the smallest
+    and largest by url, host and referrer, NULL first.
+
+    Texts can only be compared in sorted rows, so hits are dealt out first: a
+    task then sorts a small share of them instead of all that it read.
+    """
     hit = F.struct("event_time", "url", "host", "referrer")
-    ends = events.where("user_id IS NOT NULL").groupBy("user_id", *by).agg(F.min(hit).alias("a"), F.max(hit).alias("z"))
+    hits = events.where("user_id IS NOT NULL").withColumn("date", utc_date("event_time")).repartition("user_id", "date")
+    ends = hits.groupBy("user_id", "date").agg(F.min(hit).alias("a"), F.max(hit).alias("z"))
     fields = ["a.event_time", "a.url", "a.referrer", "z.event_time", "z.url", "z.host"]
-    return ends.select("user_id", *by, *[F.col(f).alias(n) for f, n in zip(fields, FIRST_COLUMNS + LAST_COLUMNS)])
+    return ends.select("user_id", "date", *[F.col(f).alias(n) for f, n in zip(fields, FIRST_COLUMNS + LAST_COLUMNS)])
 
 
 def user_touchpoints(spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END) -> DataFrame:
     """How each user first arrived and where they were last seen, in one pass."""
-    return _touchpoints(between_days(read_table(spark, base, "web_events"), "event_time", start, end))
+    return _first_and_last(_touchpoints(between_days(read_table(spark, base, "web_events"), "event_time", start, end)))
 
 
 def user_touchpoints_load(
@@ -57,7 +62,7 @@ def user_touchpoints_load(
     """
     table = ChangeTable(target or f"{new_run_dir(spark, 'user_touchpoints_load')}/user_touchpoints", _first_and_last)
     events = between_days(read_table(spark, base, "web_events"), "event_time", start, end)
-    table.write(_touchpoints(events.withColumn("date", utc_date("event_time")), "date"), start, end)
+    table.write(_touchpoints(events), start, end)
     return table.read(spark)
 
 

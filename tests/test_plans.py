@@ -59,3 +59,10 @@ def test_clustered_layout_sorts_rows_inside_each_file(spark, tiny):
         hosts = [r.host for r in spark.read.parquet(f).select("host").collect()]
         assert hosts == sorted(hosts)
     assert out.count() == spark.read.parquet(f"{tiny}/web_events.parquet").count()
+
+
+def test_hits_are_dealt_out_before_their_texts_are_sorted(spark, tiny):
+    from cumulus.plans import acquisition
+
+    text = plan(acquisition.user_touchpoints(spark, tiny)).split("(1) Scan")[0]
+    assert text.rindex("Exchange") > text.rindex("Sort (")
