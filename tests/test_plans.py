@@ -66,3 +66,10 @@ def test_hits_are_dealt_out_before_their_texts_are_sorted(spark, tiny):
 
     text = plan(acquisition.user_touchpoints(spark, tiny)).split("(1) Scan")[0]
     assert text.rindex("Exchange") > text.rindex("Sort (")
+
+
+def test_channel_trend_deals_hits_out_before_sorting_them(spark, tiny):
+    from cumulus.plans import acquisition
+
+    text = plan(acquisition.acquisition_channel_trend(spark, tiny)).split("(1) Scan")[0]
+    assert text.rindex("Exchange") > text.rindex("Sort (")
