@@ -12,6 +12,7 @@ from cumulus.functions.bits import (
     AS_OF_DAY_MASK,
     LAST_7_DAYS_MASK,
     PREVIOUS_7_DAYS_MASK,
+    WINDOW_DAYS,
     bit_count_masked,
     datelist_bits,
 )
@@ -143,15 +144,27 @@ def datelist_map_step(
 
     ``prev`` is the snapshot of ``ds - 1`` and ``today`` holds the (key, map_key)
     pairs active on ``ds``, repeats allowed.  Entries are merged inside the maps,
-    which no entry ever leaves.
+    which no entry ever leaves.  Stored lists are only added to and bitmaps moved
+    on by a day, so a day's work doesn't grow with the days already listed.
     """
-    nothing = F.create_map().cast("map<string,array<date>>")
     new = today.groupBy(key).agg(F.collect_set(map_key).alias("_new"))
-    entries = F.map_from_entries(F.transform("_new", lambda k: F.struct(k, F.array(F.lit(ds)))))
-    both = prev.select(key, F.col(dates).alias("_old")).join(new, key, "full")
-    both = both.select(key, F.coalesce("_old", nothing).alias("_old"), F.coalesce(entries, nothing).alias("_new"))
-    merged = both.select(key, merge_datelist_maps("_old", "_new").alias(dates))
-    return merged.select(key, dates, datelist_map_bits(dates, ds).alias(bits), F.lit(ds).alias(date_col))
+    both = prev.select(key, F.col(dates).alias("_dates"), F.col(bits).alias("_bits")).join(new, key, "full")
+    came, added = F.col("_new"), F.array_except("_new", F.map_keys("_dates"))
+    entries = lambda keys, value: F.map_from_entries(F.transform(keys, lambda k: F.struct(k, value)))
+    day, top = F.array(F.lit(ds)), F.lit(1 << (WINDOW_DAYS - 1)).cast("long")
+
+    def step(old: str, first: Column, carried, again) -> Column:
+        known = F.transform_values(old, lambda k, v: F.when(F.array_contains(came, k), again(v)).otherwise(carried(v)))
+        idle = F.transform_values(old, lambda _, v: carried(v))
+        return F.when(came.isNull(), idle).when(F.col(old).isNull(), entries(came, first)).otherwise(F.map_concat(known, entries(added, first)))
+
+    moved = lambda b: F.shiftright(b, 1)
+    return both.select(
+        key,
+        step("_dates", day, lambda v: v, lambda v: F.concat(v, day)).alias(dates),
+        step("_bits", top, moved, lambda b: moved(b).bitwiseOR(top)).alias(bits),
+        F.lit(ds).alias(date_col),
+    )
 
 
 def datelist_map_bits(dates: str, as_of: _dt.date) -> Column:

@@ -73,3 +73,20 @@ def test_channel_trend_deals_hits_out_before_sorting_them(spark, tiny):
 
     text = plan(acquisition.acquisition_channel_trend(spark, tiny)).split("(1) Scan")[0]
     assert text.rindex("Exchange") > text.rindex("Sort (")
+
+
+def test_stored_date_lists_are_not_sorted_again_each_day(spark):
+    import datetime as dt
+
+    from cumulus.operators.datelists import datelist_map_step
+
+    day = dt.date(2023, 2, 1)
+    prev = spark.createDataFrame(
+        [(1, {"A": [day - dt.timedelta(32), day - dt.timedelta(1)], "B": [day - dt.timedelta(32)]}, {"A": (1 << 31) + 1, "B": 1}), (2, {"A": [day - dt.timedelta(1)]}, {"A": 1 << 31})],
+        "user_id long, dates map<string,array<date>>, bits map<string,long>",
+    )
+    today = spark.createDataFrame([(1, "A"), (1, "C"), (3, "A"), (3, "A")], "user_id long, browser string")
+    step = datelist_map_step(prev, today, "user_id", "browser", day, "dates", "bits")
+    assert {r.user_id: r.bits for r in step.collect()} == {1: {"A": 3 << 30, "B": 0, "C": 1 << 31}, 2: {"A": 1 << 30}, 3: {"A": 1 << 31}}
+    assert {r.user_id: {k: len(v) for k, v in r.dates.items()} for r in step.collect()} == {1: {"A": 3, "B": 1, "C": 1}, 2: {"A": 1}, 3: {"A": 1}}
+    assert "array_sort" not in plan(step) and "array_distinct" not in plan(step)
