@@ -29,17 +29,29 @@ CELL_SETTINGS = {
     "orange": {"button_color": "orange", "tasks": "even"},
 }
 DEFAULT_SETTINGS = {"button_color": "blue", "tasks": "odd"}
+#: Rows that a task sorts, on average at most.
+TASK_ROWS = 1 << 19
 
 
-def _touchpoints(events: DataFrame) -> DataFrame:
-    """First and last hit per user and day; of simultaneous hits the smallest
-    and largest by url, host and referrer, NULL first.
+def _deal_out(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """``rows``, at most ``count`` of them, dealt out by ``keys``.
 
-    Texts can only be compared in sorted rows, so hits are dealt out first: a
-    task then sorts a small share of them instead of all that it read.
+    Texts can only be compared in sorted rows.  More rows make more tasks, not
+    larger ones, so the memory for sorting doesn't grow with the table.
     """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-count // TASK_ROWS))
+    return rows.repartition(tasks, *keys)
+
+
+def _logged_in_hits(spark: SparkSession, base: str, start: _dt.date, end: _dt.date) -> DataFrame:
+    return between_days(read_table(spark, base, "web_events"), "event_time", start, end).where("user_id IS NOT NULL")
+
+
+def _touchpoints(hits: DataFrame, count: int) -> DataFrame:
+    """First and last of ``count`` hits per user and day; of simultaneous hits
+    the smallest and largest by url, host and referrer, NULL first."""
     hit = F.struct("event_time", "url", "host", "referrer")
-    hits = events.where("user_id IS NOT NULL").withColumn("date", utc_date("event_time")).repartition("user_id", "date")
+    hits = _deal_out(hits.withColumn("date", utc_date("event_time")), count, "user_id", "date")
     ends = hits.groupBy("user_id", "date").agg(F.min(hit).alias("a"), F.max(hit).alias("z"))
     fields = ["a.event_time", "a.url", "a.referrer", "z.event_time", "z.url", "z.host"]
     return ends.select("user_id", "date", *[F.col(f).alias(n) for f, n in zip(fields, FIRST_COLUMNS + LAST_COLUMNS)])
@@ -47,7 +59,9 @@ def _touchpoints(events: DataFrame) -> DataFrame:
 
 def user_touchpoints(spark: SparkSession, base: str, start: _dt.date = START, end: _dt.date = END) -> DataFrame:
     """How each user first arrived and where they were last seen, in one pass."""
-    return _first_and_last(_touchpoints(between_days(read_table(spark, base, "web_events"), "event_time", start, end)))
+    hits = _logged_in_hits(spark, base, start, end)
+    count = hits.count()
+    return _first_and_last(_touchpoints(hits, count), count)
 
 
 def user_touchpoints_load(
@@ -60,15 +74,16 @@ def user_touchpoints_load(
     a hit are left untouched, and loading a day again changes nothing.
     ``target`` is an existing table to carry on from.
     """
-    table = ChangeTable(target or f"{new_run_dir(spark, 'user_touchpoints_load')}/user_touchpoints", _first_and_last)
-    events = between_days(read_table(spark, base, "web_events"), "event_time", start, end)
-    table.write(_touchpoints(events), start, end)
+    merge = lambda touches: _first_and_last(touches, touches.count())
+    table = ChangeTable(target or f"{new_run_dir(spark, 'user_touchpoints_load')}/user_touchpoints", merge)
+    hits = _logged_in_hits(spark, base, start, end)
+    table.write(_touchpoints(hits, hits.count()), start, end)
     return table.read(spark)
 
 
-def _first_and_last(touches: DataFrame) -> DataFrame:
-    """One row per user from touchpoints of several stretches of time."""
-    ends = touches.groupBy("user_id").agg(F.min(F.struct(*FIRST_COLUMNS)).alias("a"), F.max(F.struct(*LAST_COLUMNS)).alias("z"))
+def _first_and_last(touches: DataFrame, count: int) -> DataFrame:
+    """One row per user from at most ``count`` touchpoints of several stretches of time."""
+    ends = _deal_out(touches, count, "user_id").groupBy("user_id").agg(F.min(F.struct(*FIRST_COLUMNS)).alias("a"), F.max(F.struct(*LAST_COLUMNS)).alias("z"))
     return ends.select("user_id", "a.*", "z.*")
 
 

@@ -226,6 +226,21 @@ def test_touchpoints_upserted_by_day_equal_one_pass(spark, tiny, scratch):
     assert sorted(map(str, Q.user_touchpoints_load(spark, tiny, day, day, target=target).collect())) == before
 
 
+def test_more_hits_make_more_tasks_not_larger_ones(spark, scratch, monkeypatch):
+    from cumulus.plans import acquisition as Q
+
+    user, time = (F.col("id") % 300).alias("user_id"), F.expr("TIMESTAMP '2023-01-29' + make_dt_interval(0, 0, 0, id)").alias("event_time")
+    texts = [F.concat(F.lit(f"{name}-"), F.col("id") % 7).alias(name) for name in ("url", "host", "referrer")]
+    spark.range(3000).select(user, time, *texts).write.parquet(f"{scratch}/web_events.parquet")
+    few = Q.user_touchpoints(spark, scratch, START, END).collect()
+    monkeypatch.setattr(Q, "TASK_ROWS", 30)
+    many = Q.user_touchpoints(spark, scratch, START, END)
+    assert sorted(many.collect()) == sorted(few) and len(few) == 300
+    tasks = lambda rows: rows.select(F.spark_partition_id()).distinct().count()
+    assert tasks(many) > 50
+    assert tasks(Q.user_touchpoints_load(spark, scratch, START, END)) == 10
+
+
 def test_touchpoint_states_are_merged_now_and_then(spark, tiny, scratch, monkeypatch):
     from cumulus.plans import acquisition as Q
     from cumulus.sources import changes
